@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from curricula.operators import feeds as FD
 from curricula.operators import merge as M
 from curricula.schema import CATALOG_COLUMNS
+from curricula.functions.text import UNICODE_WS
 from curricula.session import new_run_dir
 from curricula.sources.tables import read_base_catalog, read_table
 
@@ -245,3 +246,33 @@ def replay_sync_runs(spark, base, state_dir: str | None = None):
     """Apply all valid runs in request order; the final catalog."""
     return replay_runs(spark, FeedTables(spark, base),
                        state_dir or new_run_dir(spark, "replay_sync_runs"))
+
+
+#: DuckDB statement giving dispatch_sync_runs over the same tables.
+DISPATCH_SYNC_RUNS_SQL = """
+SELECT run_id, source_name,
+       CASE lower(source_name) WHEN 'udemy' THEN 'udemy' WHEN 'coursera' THEN 'coursera' END AS importer,
+       CASE WHEN lower(source_name) IN ('udemy', 'coursera') THEN NULL ELSE 'Unknown source' END AS error
+FROM sync_runs
+"""
+
+_CLEAN = "trim(trim(replace(coalesce({c}, ''), chr(65279), ''), __WS__), '\"')"
+
+#: DuckDB statement giving classify_udemy_levels over the same tables.
+CLASSIFY_UDEMY_LEVELS_SQL = """
+SELECT line_no,
+       CASE WHEN s LIKE '%beginner%' THEN 'beginner' WHEN s LIKE '%intermediate%' THEN 'intermediate'
+            WHEN s LIKE '%advanced%' THEN 'advanced' ELSE 'unknown' END AS level
+FROM (SELECT line_no, lower(__LEVEL__) AS s FROM udemy_rows)
+""".replace("__LEVEL__", _CLEAN.format(c="level")).replace("__WS__", "'" + UNICODE_WS + "'")
+
+#: DuckDB statement giving normalize_udemy_urls over the same tables.
+NORMALIZE_UDEMY_URLS_SQL = """
+WITH a AS (SELECT line_no, __URL__ AS s FROM udemy_rows),
+b AS (SELECT line_no,
+        CASE WHEN s = '' OR starts_with(s, 'http://') OR starts_with(s, 'https://') THEN s
+             WHEN starts_with(s, '/') THEN 'https://www.udemy.com' || s
+             WHEN starts_with(s, 'www.') THEN 'https://' || s ELSE s END AS s FROM a),
+c AS (SELECT line_no, split_part(split_part(s, '#', 1), '?', 1) AS s FROM b)
+SELECT line_no, CASE WHEN ends_with(s, '/') THEN s[1:length(s) - 1] ELSE s END AS accessLink FROM c
+""".replace("__URL__", _CLEAN.format(c="course_url")).replace("__WS__", "'" + UNICODE_WS + "'")
