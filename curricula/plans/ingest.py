@@ -27,12 +27,14 @@ log = logging.getLogger(__name__)
 class FeedTables:
     """The raw inputs of an import: runs, both feeds and the stored catalog."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str | None = None, *, runs=None, rows=None,
+                 lines=None, catalog=None):
         self.spark = spark
-        self.runs = read_table(spark, base, "sync_runs")
-        self.rows = read_table(spark, base, "udemy_rows")
-        self.lines = read_table(spark, base, "coursera_lines")
-        self.catalog = read_base_catalog(spark, base).select(*CATALOG_COLUMNS)
+        self.runs = runs if runs is not None else read_table(spark, base, "sync_runs")
+        self.rows = rows if rows is not None else read_table(spark, base, "udemy_rows")
+        self.lines = lines if lines is not None else read_table(spark, base, "coursera_lines")
+        self.catalog = (catalog if catalog is not None
+                        else read_base_catalog(spark, base)).select(*CATALOG_COLUMNS)
 
     @property
     def fields(self) -> DataFrame:
@@ -168,6 +170,15 @@ def replay_runs(spark: SparkSession, tables: FeedTables, state_dir: str,
         tables.valid_winners().write.mode("overwrite").partitionBy("run_id").parquet(winners_path)
         tables.rejects().write.mode("overwrite").partitionBy("run_id").parquet(f"{state_dir}/rejects")
     winners = spark.read.parquet(winners_path)
+    return apply_pending(spark, tables, winners, state_dir, stop_after)
+
+
+def apply_pending(spark: SparkSession, tables: FeedTables, winners: DataFrame, state_dir: str,
+                  stop_after: int | None = None) -> DataFrame:
+    """Apply the valid runs of ``tables`` not yet recorded in ``state_dir``,
+    in request order, starting from the last recorded catalog version."""
+    progress_path = f"{state_dir}/progress"
+    done = _read_progress(spark, progress_path)
     applied = {r["run_id"] for r in done}
     current = (spark.read.parquet(done[-1]["path"]) if done else tables.catalog)
     seq = len(done)
@@ -199,6 +210,11 @@ PROGRESS_SCHEMA = ("seq long, run_id long, importer string, path string, process
                    "skipped long, upserted long, modified long")
 
 
+def read_progress(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Applied runs recorded in ``state_dir``: order, run, version path and counters."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state_dir}/progress")
+
+
 def _read_progress(spark: SparkSession, path: str) -> list:
     try:
         df = spark.read.schema(PROGRESS_SCHEMA).parquet(path)

@@ -189,3 +189,26 @@ def snapshot_recall_by_language(spark, base):
     vectorised = spark.read.parquet(f"{out}/vectorised")
     snapshot = read_table(spark, base, "neighbor_snapshot")
     return S.recall_by_language(exact, snapshot, vectorised)
+
+
+def keyed_neighbours(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Neighbour lists named by natural key: one row per (course, rank)."""
+    keys = catalog.select("id", F.col("source.name").alias("sn"), F.col("accessLink").alias("al"))
+    items = lists.select("courseId", F.posexplode(F.arrays_zip("similar_ids", "scores")).alias("pos", "e"))
+    owner = keys.select(F.col("id").alias("courseId"), F.col("sn").alias("source_name"),
+                        F.col("al").alias("accessLink"))
+    other = keys.select(F.col("id").alias("nb"), F.col("sn").alias("neighbor_source"),
+                        F.col("al").alias("neighbor_link"))
+    return (items.select("courseId", (F.col("pos") + 1).cast("int").alias("rank"),
+                         F.col("e.similar_ids").alias("nb"), F.col("e.scores").alias("score"))
+            .join(owner, "courseId").join(other, "nb")
+            .select("source_name", "accessLink", "rank", "neighbor_source", "neighbor_link", "score"))
+
+
+def sync_then_rebuild_similarity(spark, base, k: int = S.TOP_K, min_cos: float = S.MIN_COS):
+    """Apply all pending imports, then rebuild exact neighbour lists on the result."""
+    from curricula.plans.ingest import FeedTables, replay_runs
+    out = new_run_dir(spark, "sync_then_rebuild_similarity")
+    catalog = replay_runs(spark, FeedTables(spark, base), f"{out}/replay")
+    lists = neighbour_lists(Features(catalog), f"{out}/similarity", k, min_cos)
+    return keyed_neighbours(lists, catalog)
