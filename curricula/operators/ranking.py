@@ -4,8 +4,8 @@
 task, so one hot group (all courses, one popular query) becomes one huge task.
 ``rank_within`` range-partitions on (key, order) instead: a hot group spreads
 over many partitions, each partition numbers its rows locally, and a small
-table of per-partition counts supplies each partition's offset.  The order must
-be total (end it with a unique column) so recomputed partitions agree.
+table of per-partition counts supplies each partition's offset.  The numbered
+rows are checkpointed so offsets and rows come from one materialisation.
 """
 
 from __future__ import annotations
@@ -13,17 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curricula.session import shared_dir
+
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n within each ``keys`` group following ``order``."""
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("all"))
+    shared_dir(df.sparkSession)
+    # Range bounds are sampled per shuffle, so the numbered rows are written
+    # once (checkpoint) and both the offsets and the rows read that copy.
     ordered = (df.withColumn("_grp", key)
                .repartitionByRange(parts, F.col("_grp"), *order)
                .sortWithinPartitions(F.col("_grp"), *order)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
+               .withColumn("_pos", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
     spans = (ordered.groupBy("_pid", "_grp")
              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy("_grp").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
