@@ -114,3 +114,11 @@ def test_lookup_and_similar(spark):
     for r in R.similar_pages(reqs, snap, cat.select("id")).collect():
         pages.setdefault(r.request_id, []).append((r.position, r.id))
     assert pages == {5: [(1, hexes[1]), (2, hexes[0])], 6: [(1, hexes[1])]}
+
+
+def test_zero_results_are_the_zero_totals(spark, sf001):
+    from curricula.plans import search as S
+    zero = S.search_zero_results(spark, sf001)
+    totals = S.search_page_totals(spark, sf001)
+    n_zero = totals.filter("status = 'ok' AND total = 0").count()
+    assert zero.agg(F.sum("requests")).first()[0] == n_zero
