@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.operators import feeds as FD
@@ -141,15 +141,19 @@ def ordered_valid_runs(runs: DataFrame) -> list[tuple[int, str, object]]:
 def apply_run(spark: SparkSession, catalog: DataFrame, winners: DataFrame, run_id: int,
               run_ts, out_dir: str, seq: int) -> tuple[str, dict]:
     """Merge one run into ``catalog``; write the new version; return its path
-    and the insert/update counters measured against ``catalog``."""
+    and the insert/update counters measured against ``catalog``.
+
+    The counters are observed while the new version is written, so a run
+    costs one Spark job.
+    """
     batch = winners.filter(F.col("run_id") == run_id)
-    counts = (M.merge_actions(batch, catalog)
-              .agg(F.count_if(F.col("action") == "insert").alias("upserted"),
-                   F.count_if(F.col("action") == "update").alias("modified"))
-              .first())
-    merged = M.upsert(catalog, batch, F.lit(run_ts).cast("timestamp"))
+    merged = M.upsert(catalog, batch, F.lit(run_ts).cast("timestamp"), action_col="_action")
+    seen = Observation(f"run_{run_id}_{uuid.uuid4().hex[:8]}")
+    merged = merged.observe(seen, F.count_if(F.col("_action") == "insert").alias("upserted"),
+                            F.count_if(F.col("_action") == "update").alias("modified"))
     path = f"{out_dir}/catalog/v={seq:06d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(path)
+    merged.drop("_action").write.mode("errorifexists").parquet(path)
+    counts = seen.get
     return path, {"upserted": counts["upserted"], "modified": counts["modified"]}
 
 
@@ -170,11 +174,12 @@ def replay_runs(spark: SparkSession, tables: FeedTables, state_dir: str,
         tables.valid_winners().write.mode("overwrite").partitionBy("run_id").parquet(winners_path)
         tables.rejects().write.mode("overwrite").partitionBy("run_id").parquet(f"{state_dir}/rejects")
     winners = spark.read.parquet(winners_path)
-    return apply_pending(spark, tables, winners, state_dir, stop_after)
+    rejects = spark.read.parquet(f"{state_dir}/rejects")
+    return apply_pending(spark, tables, winners, state_dir, stop_after, rejects)
 
 
 def apply_pending(spark: SparkSession, tables: FeedTables, winners: DataFrame, state_dir: str,
-                  stop_after: int | None = None) -> DataFrame:
+                  stop_after: int | None = None, rejects: DataFrame | None = None) -> DataFrame:
     """Apply the valid runs of ``tables`` not yet recorded in ``state_dir``,
     in request order, starting from the last recorded catalog version."""
     progress_path = f"{state_dir}/progress"
@@ -184,8 +189,9 @@ def apply_pending(spark: SparkSession, tables: FeedTables, winners: DataFrame, s
     seq = len(done)
     # Per-run line counters: one small row per (run, feed).
     processed = {(r.run_id, r.feed): r.processed for r in tables.processed().collect()}
+    rejects = rejects if rejects is not None else tables.rejects()
     skipped = {(r.run_id, r.feed): r["count"] for r in
-               tables.rejects().groupBy("run_id", "feed").count().collect()}
+               rejects.groupBy("run_id", "feed").count().collect()}
     budget = stop_after
     for run_id, importer, run_ts in ordered_valid_runs(tables.runs):
         if run_id in applied:

@@ -54,10 +54,12 @@ def ingest_stream(spark: SparkSession, udemy_source: str, coursera_source: str,
         seen = {r.run_id for r in batch.select("run_id").distinct().collect()}
         tables = FeedTables(spark, runs=runs.filter(F.col("run_id").isin(list(seen))),
                             rows=rows, lines=lines, catalog=catalog)
-        tables.rejects().write.mode("overwrite").parquet(f"{state_dir}/rejects/batch={batch_id}")
+        rejects_path = f"{state_dir}/rejects/batch={batch_id}"
+        tables.rejects().write.mode("overwrite").parquet(rejects_path)
         winners_path = f"{state_dir}/winners/batch={batch_id}"
         tables.valid_winners().write.mode("overwrite").parquet(winners_path)
-        apply_pending(spark, tables, spark.read.parquet(winners_path), state_dir)
+        apply_pending(spark, tables, spark.read.parquet(winners_path), state_dir,
+                      rejects=spark.read.parquet(rejects_path))
         batch.unpersist()
 
     query = (u.unionByName(c).writeStream.foreachBatch(merge)
