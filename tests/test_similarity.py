@@ -101,3 +101,11 @@ def test_lsh_lists_obey_laws(spark, sf001):
         assert all(vec[n] == vec[r.courseId] for n in r.similar_ids)
         assert all(s >= 0.25 for s in r.scores)
         assert r.scores == sorted(r.scores, reverse=True)
+
+
+def test_lsh_buckets_repeat_for_a_seed(spark, sf001):
+    a = P.lsh_buckets(spark, sf001, seed=7)
+    b = P.lsh_buckets(spark, sf001, seed=7)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    tables = {r.table for r in a.select("table").distinct().collect()}
+    assert tables == {0, 1}
