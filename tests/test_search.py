@@ -122,3 +122,23 @@ def test_zero_results_are_the_zero_totals(spark, sf001):
     totals = S.search_page_totals(spark, sf001)
     n_zero = totals.filter("status = 'ok' AND total = 0").count()
     assert zero.agg(F.sum("requests")).first()[0] == n_zero
+
+
+def test_text_pages_laws(spark, data_root):
+    from curricula.plans import search as S
+    base = f"{data_root}/sf0.001"
+    pages = S.text_search_pages(spark, base)
+    totals = {r.request_id: r for r in S.search_page_totals(spark, base).collect()}
+    reqs = {r.request_id: r.q for r in S.read_table(spark, base, "search_requests").collect()}
+    matches = {(r.q, r.id) for r in S.text_query_matches(spark, base).collect()}
+    by_request = {}
+    for r in pages.collect():
+        by_request.setdefault(r.request_id, []).append((r.position, r.id))
+    assert by_request
+    for rid, rows in by_request.items():
+        t = totals[rid]
+        positions = sorted(p for p, _ in rows)
+        assert positions == list(range(1, len(rows) + 1)) and len(rows) <= t.page_size
+        assert all((reqs[rid], cid) in matches for _, cid in rows)
+        start = (t.page - 1) * t.page_size
+        assert len(rows) == max(0, min(t.page_size, t.total - start))
