@@ -109,3 +109,17 @@ def test_lsh_buckets_repeat_for_a_seed(spark, sf001):
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     tables = {r.table for r in a.select("table").distinct().collect()}
     assert tables == {0, 1}
+
+
+def test_lists_are_top_edges(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    edges = {}
+    for r in P.similarity_edges(spark, base).collect():
+        edges.setdefault(r.src, []).append((r.score, r.dst))
+    lists = {r.courseId: r for r in P.build_course_similarity_exact(spark, base).collect()}
+    assert edges and set(edges) <= set(lists)
+    for cid, row in lists.items():
+        chosen = sorted(edges.get(cid, []), key=lambda e: (-e[0], e[1]))[:5]
+        stored = sorted(chosen, key=lambda e: (e[0], e[1]), reverse=True)
+        assert row.similar_ids == [d for _, d in stored]
+        assert all(abs(a - s) < 1e-9 for a, (s, _) in zip(row.scores, stored))
