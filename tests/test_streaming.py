@@ -66,3 +66,20 @@ def test_feed_stream_restart_and_redelivery(spark, data_root):
     assert sorted(map(tuple, again.select(*cols).collect())) == \
         sorted(map(tuple, replayed.select(*cols).collect()))
     assert I.read_progress(spark, state).count() == len(order)
+
+
+def test_course_request_stream_matches_batch(spark, data_root):
+    from curricula.plans import search as S
+    base = f"{data_root}/sf0.001"
+    out = {r.request_id: r for r in RS.stream_course_requests(spark, base).collect()}
+    reqs = read_table(spark, base, "course_requests")
+    assert len(out) == reqs.count()
+    lookup = {r.request_id: r.status for r in S.course_lookup(spark, base).collect()}
+    pages = {}
+    for r in S.similar_course_pages(spark, base).collect():
+        pages[r.request_id] = pages.get(r.request_id, 0) + 1
+    for rid, r in out.items():
+        if r.kind == "detail":
+            assert (r.status, r.results) == (lookup[rid], 1 if lookup[rid] == "ok" else 0)
+        else:
+            assert r.results == pages.get(rid, 0)
