@@ -123,3 +123,20 @@ def test_lists_are_top_edges(spark, data_root):
         stored = sorted(chosen, key=lambda e: (e[0], e[1]), reverse=True)
         assert row.similar_ids == [d for _, d in stored]
         assert all(abs(a - s) < 1e-9 for a, (s, _) in zip(row.scores, stored))
+
+
+def test_feature_laws(spark, data_root):
+    import math
+    base = f"{data_root}/sf0.001"
+    f = P.Features(read_base_catalog(spark, base))
+    n_tokens = {r.id: r.n_tokens for r in f.tokens.collect()}
+    for tf in (f.tf, P.Features(read_base_catalog(spark, base), hashed=True).tf):
+        sums = {r.id: r.s for r in tf.groupBy("id").agg(F.sum("tf").alias("s")).collect()}
+        assert sums == {k: v for k, v in n_tokens.items() if v > 0}
+    n = f.n_docs
+    for r in f.idf.collect():
+        assert 1 <= r.df <= n and abs(r.idf - math.log((n + 1) / (r.df + 1))) < 1e-12
+    sample = P.Features(read_base_catalog(spark, base), sample_limit=7, seed=3).eligible
+    again = P.Features(read_base_catalog(spark, base), sample_limit=7, seed=3).eligible
+    assert sample.count() == min(7, n)
+    assert sorted(r.id for r in sample.collect()) == sorted(r.id for r in again.collect())
