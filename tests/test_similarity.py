@@ -140,3 +140,15 @@ def test_feature_laws(spark, data_root):
     again = P.Features(read_base_catalog(spark, base), sample_limit=7, seed=3).eligible
     assert sample.count() == min(7, n)
     assert sorted(r.id for r in sample.collect()) == sorted(r.id for r in again.collect())
+
+
+def test_snapshot_recall_laws(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    rows = P.snapshot_recall_by_language(spark, base).collect()
+    vectorised = P.Features(read_base_catalog(spark, base)).vectorised().count()
+    assert sum(r.courses for r in rows) == vectorised
+    for r in rows:
+        assert 0 <= r.found <= r.exact_entries
+        assert (r.recall is None) == (r.exact_entries == 0)
+        if r.recall is not None:
+            assert abs(r.recall - r.found / r.exact_entries) < 1e-12
