@@ -57,5 +57,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     location = new_run_dir(spark, name)
-    df.write.parquet(location)
+    df.write.option("compression", "zstd").parquet(location)
     return spark.read.schema(df.schema).parquet(location)

@@ -15,6 +15,8 @@ from curricula.llm.columns import stored
 from curricula.llm.mixing import plan_mix, word_count
 from curricula.llm.sequences import pack, tokenize
 from curricula.llm.simhash import group_near_duplicates
+from curricula.llm.warc import read_archives, with_leaders, write_archives
+from curricula.session import new_run_dir
 from curricula.sources.tables import read_table
 
 
@@ -61,3 +63,11 @@ def packed_documents(spark: SparkSession, base: str, tokenizer: str | None = Non
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = tokenize(read_table(spark, base, "documents"), path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(stored(pieces, "pieces"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as it comes back from the web archives that it was written to."""
+    folder = new_run_dir(spark, "archives")
+    paths = write_archives(with_leaders(read_table(spark, base, "pages")), folder)
+    return (read_archives(paths, folder, with_payload=False)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"))
