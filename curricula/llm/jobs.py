@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from curricula.llm import quality, toxicity
 from curricula.llm.columns import stored
+from curricula.llm.main_text import add_main_text
 from curricula.llm.mixing import plan_mix, word_count
 from curricula.llm.sequences import pack, tokenize
 from curricula.llm.simhash import group_near_duplicates
@@ -71,3 +72,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     paths = write_archives(with_leaders(read_table(spark, base, "pages")), folder)
     return (read_archives(paths, folder, with_payload=False)
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return (add_main_text(read_table(spark, base, "pages").select("page_id", "url", "html"), drop=("html",))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
