@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from curricula.llm import quality, toxicity
 from curricula.llm.columns import stored
+from curricula.llm.exact_search import top_products
 from curricula.llm.main_text import add_main_text
 from curricula.llm.mixing import plan_mix, word_count
+from curricula.llm.permutation_index import nearest_neighbours
 from curricula.llm.sequences import pack, tokenize
 from curricula.llm.simhash import group_near_duplicates
 from curricula.llm.warc import read_archives, with_leaders, write_archives
@@ -78,3 +80,13 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return (add_main_text(read_table(spark, base, "pages").select("page_id", "url", "html"), drop=("html",))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def largest_products(spark: SparkSession, base: str) -> DataFrame:
+    """The ten largest integer inner products of every hundredth vector, found exactly."""
+    return top_products(read_table(spark, base, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth vector."""
+    return nearest_neighbours(read_table(spark, base, "embeddings"))
