@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from curricula.llm import quality, toxicity
 from curricula.llm.columns import stored
 from curricula.llm.exact_search import top_products
+from curricula.llm.licences import scan_licences
 from curricula.llm.main_text import add_main_text
 from curricula.llm.mixing import plan_mix, word_count
 from curricula.llm.permutation_index import nearest_neighbours
@@ -90,3 +91,8 @@ def largest_products(spark: SparkSession, base: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The twenty nearest vectors found for every twentieth vector."""
     return nearest_neighbours(read_table(spark, base, "embeddings"))
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of documents that state a licence, with the licence they resemble most."""
+    return scan_licences(read_table(spark, base, "documents"))
