@@ -1,7 +1,7 @@
 """Web archives packed in ZIP files: writing pages and reading records by range.
 
-Each ZIP file holds one stored (uncompressed) archive member and one index
-member that gives every record's place.  The reader finds both through the
+Each ZIP file holds one archive member, stored as it is, whose records are
+compressed one by one, and one index member that gives every record's place.  The reader finds both through the
 central directory (or its ZIP64 form) and reads stretches of records straight
 from the file, so nothing is extracted and one large file feeds many tasks.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 import json
 import re
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from curricula.llm.columns import stored
 
-ARCHIVE, INDEX = "archive/pages.warc", "indexes/records.jsonl"
+ARCHIVE, INDEX = "archive/pages.warc.gz", "indexes/records.jsonl"
 PAGE = "urn:page:"
 END_OF_DIRECTORY, ZIP64_LOCATOR, ZIP64_END = b"PK\x05\x06", b"PK\x06\x07", b"PK\x06\x06"
 UNKNOWN = 0xFFFFFFFF
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None, most_
                 at, places = 0, []
                 with package.open(ARCHIVE, "w", force_zip64=True) as member:
                     while row is not None and at < most_bytes:
-                        data = record(*row, date)
+                        data = gzip.compress(record(*row, date), compresslevel=3, mtime=0)
                         member.write(data)
                         places.append(json.dumps({"offset": at, "length": len(data)}))
                         at += len(data)
@@ -185,7 +186,7 @@ def read_archives(paths: DataFrame, folder: str, with_payload: bool = True, stre
         for path, start, lengths in (row.values() for batch in batches for row in batch.to_pylist()):
             with store.open_input_file(path) as file:
                 file.seek(start)
-                found = [parse_record(file.read(n)) for n in lengths]
+                found = [parse_record(gzip.decompress(file.read(n))) for n in lengths]
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in found], kind) for n, kind in kinds.items()],
                                              names=list(kinds))
 
