@@ -41,6 +41,15 @@ def _matrix(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows.field("vec_id").to_numpy(), out, rows.field("floor").to_numpy()
 
 
+def _first_of_each(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` highest scores of each query, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, query_ids))
+    query_ids = query_ids[order]
+    kept = np.ones(len(order), dtype=bool)
+    kept[k:] = query_ids[k:] != query_ids[:-k]
+    return query_ids[kept], ids[order][kept], scores[order][kept]
+
+
 def best_matches(queries: DataFrame, vectors: DataFrame, number: Column, numbers: int, find: Finder, k: int,
                  score: str) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest scores of each query, ties to the smaller vec_id.
@@ -53,10 +62,11 @@ def best_matches(queries: DataFrame, vectors: DataFrame, number: Column, numbers
     packed = F.collect_list(F.struct("vec_id", "v", "floor")).alias("rows")
     many = max(1, -(-queries.count() // BLOCK))
     asked = (queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(many)).alias("part")).agg(packed)
-             .select(F.col("rows").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(numbers - 1))).alias("number")))
+             .select("part", F.col("rows").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(numbers - 1))).alias("number")))
     held = vectors.withColumn("floor", F.lit(0.0)).groupBy(number.cast("int").alias("number")).agg(packed)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple[np.ndarray, ...]] = {}  # per block of queries: query ids, vector ids and scores so far
         for batch in batches:
             for i in range(batch.num_rows):
                 query_ids, q, floors = _matrix(batch.column("queries").slice(i, 1))
@@ -64,10 +74,18 @@ def best_matches(queries: DataFrame, vectors: DataFrame, number: Column, numbers
                 width = max(q.shape[1], v.shape[1])
                 q, v = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (q, v))
                 of, at, scores = find(query_ids, q, floors, ids, v)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[of]), pa.array(ids[at]), pa.array(scores)],
-                                                 names=["query_id", "vec_id", "score"])
-
-    found = (asked.join(held, "number").select("queries", "rows").repartition(max(numbers * many, 1))
+                part = batch.column("part")[i].as_py()
+                found = query_ids[of], ids[at], scores
+                if part in best:
+                    found = tuple(map(np.concatenate, zip(best[part], found, strict=True)))
+                best[part] = _first_of_each(*found, k)
+        for found in best.values():
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+
+    # A task looks through several vector blocks for one block of queries and returns k rows a query.
+    lanes = min(numbers, max(1, -(-int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")) // many)))
+    found = (asked.join(held, "number").select("queries", "rows", "part", (F.col("number") % lanes).alias("lane"))
+             .repartition(many * lanes, "part", "lane")
              .mapInArrow(search, f"query_id long, vec_id long, score {score}"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
