@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HEX24 = "^[0-9A-Fa-f]{24}$"
+HEX24 = r"^[0-9A-Fa-f]{24}\z"
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 DEFAULT_SIMILAR = 10
 MAX_SIMILAR = 50
 
@@ -37,8 +38,8 @@ def course_lookup(requests: DataFrame, presented: DataFrame) -> DataFrame:
 def similar_limit(raw) -> F.Column:
     """Number of stored neighbours to take: the limit truncated toward zero;
     null, empty, non-numeric or 0 give 10; at most 50."""
-    n = F.trim(raw).try_cast("double")
-    n = F.when(n.isNull() | F.isnan(n), None).otherwise(n)
+    text = F.trim(raw)
+    n = F.when(text.rlike(NUMBER), text.try_cast("double"))
     t = F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n))
     t = F.when(t.isNull() | (t == 0), F.lit(DEFAULT_SIMILAR)).otherwise(t)
     return F.least(t, F.lit(MAX_SIMILAR)).cast("long")

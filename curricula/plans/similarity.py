@@ -138,7 +138,7 @@ def build_course_similarity_hashed(spark, base, k: int = S.TOP_K, min_cos: float
 
 def lsh_lists(features: Features, out_dir: str, k: int = S.TOP_K, min_cos: float = S.MIN_COS,
               bucket_length: float = 3.0, num_hash_tables: int = 2, bucket_cap: int = 200,
-              candidate_cap: int = 80, num_features: int = S.NUM_FEATURES,
+              num_features: int = S.NUM_FEATURES,
               seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Approximate lists from random-projection blocking; returns (lists, buckets)."""
     spark = features.catalog.sparkSession
@@ -149,7 +149,7 @@ def lsh_lists(features: Features, out_dir: str, k: int = S.TOP_K, min_cos: float
     buckets = spark.read.parquet(f"{out_dir}/buckets")
     pairs = S.blocked_pairs(buckets, bucket_cap).select("src", "dst")
     scored = S.score_pairs(pairs, weights, features.term).filter(F.col("score") >= min_cos)
-    lists = S.top_k_lists(S.symmetrize(scored), vectorised, k, candidate_cap)
+    lists = S.top_k_lists(S.symmetrize(scored), vectorised, k)
     write_table(lists, f"{out_dir}/course_similarity")
     return spark.read.parquet(f"{out_dir}/course_similarity"), buckets
 

@@ -22,10 +22,12 @@ COURSES = [
     ("c4", "Naïve Bayes", None, ["ML"]),
     ("c5", None, "Ñandú watching in the wild", []),
     ("c6", "Big-Data Pipelines", "bigdata at scale", ["Data Eng"]),
+    ("c7", "C++ primer", "ab" * 5000, None),
 ]
 QUERIES = ["python", "PYTHONS", "café", '"data sci"', '"ata sc"', "data -science", "studies",
            "stud", "-python", "  ", "the", '"basics"', "naive", "ñandu", '"big-data" pipeline',
-           "fly", "big -bigdata", '"" ml', "Data Eng"]
+           "fly", "big -bigdata", '"" ml', "Data Eng", '"++"', '"++" "primer"', '"primer" "++"', '""',
+           '"-" "data"', '"' + "ab" * 60 + '"', '" "']
 
 
 def _fold(s):
@@ -82,17 +84,30 @@ def test_matches_equal_brute_force(spark):
 
 def test_totals_paging_rules(spark):
     cols = [(0, "1", "20"), (1, " 2 ", "abc"), (2, "0", "0"), (3, "-1", "5"), (4, "2.5", None),
-            (5, "2.0", "3"), (6, "", "")]
+            (5, "2.0", "3"), (6, "", ""), (7, "9" * 20, "9" * 10), (8, "9" * 35, None), (9, "1.00000000001", None),
+            (10, "9999999999", "9999999999"), (11, "-" + "9" * 50, None), (12, "2\n", "5d")]
     reqs = spark.createDataFrame([(i, None, None, None, None, None, None, p, lim)
                                   for i, p, lim in cols], SEARCH_REQUESTS)
     fields = Q.normalised_fields(catalog(spark))
     matches = Q.query_matches(Q.parse_queries(reqs), Q.text_index(fields), fields)
     got = {r.request_id: (r.status, r.page, r.page_size, r.total, r.total_pages)
            for r in Q.search_totals(reqs, catalog(spark), matches).collect()}
-    assert got == {0: ("ok", 1, 20, 6, 1), 1: ("ok", 2, 20, 6, 1), 2: ("ok", 1, 20, 6, 1),
+    assert got == {0: ("ok", 1, 20, 7, 1), 1: ("ok", 2, 20, 7, 1), 2: ("ok", 1, 20, 7, 1),
                    3: ("bad_request", None, None, None, None),
-                   4: ("bad_request", None, None, None, None), 5: ("ok", 2, 3, 6, 2),
-                   6: ("ok", 1, 20, 6, 1)}
+                   4: ("bad_request", None, None, None, None), 5: ("ok", 2, 3, 7, 3),
+                   6: ("ok", 1, 20, 7, 1), 7: ("ok", 2 ** 63 - 1, 9999999999, 7, 1),
+                   8: ("ok", 2 ** 63 - 1, 20, 7, 1), 9: ("bad_request", None, None, None, None),
+                   10: ("ok", 9999999999, 9999999999, 7, 1), 11: ("bad_request", None, None, None, None),
+                   12: ("ok", 2, 20, 7, 1)}
+    pages = Q.newest_first_pages(reqs, catalog(spark)).groupBy("request_id").count().collect()
+    assert {r["request_id"]: r["count"] for r in pages} == {0: 7, 2: 7, 5: 3, 6: 7}
+
+
+def test_odd_ids_and_limits(spark):
+    rows = [("a" * 24, "5d"), ("a" * 24 + "\n", "7f"), ("A" * 24, " 3.9 "), (None, None), ("a" * 23, "99")]
+    table = spark.createDataFrame(rows, "id string, raw string")
+    got = table.select(R.valid_id(F.col("id")), R.similar_limit(F.col("raw"))).collect()
+    assert [tuple(r) for r in got] == [(True, 10), (False, 10), (True, 3), (False, 10), (False, 50)]
 
 
 def test_lookup_and_similar(spark):

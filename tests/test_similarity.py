@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 from pyspark.ml.feature import HashingTF
@@ -58,6 +59,23 @@ def test_top_k_order(spark):
     assert got["lonely"] == ([], [])
 
 
+def test_equal_texts_tie(spark):
+    # A dozen identical courses whose weights reach the sum in any order.
+    rng = random.Random(4)
+    terms = {f"t{i}": rng.random() for i in range(60)}
+    size = sum(w * w for w in terms.values()) ** 0.5
+    ids = [f"c{i:02}" for i in range(12)]
+    rows = [(c, t, w / size) for c in ids for t, w in terms.items()]
+    rng.shuffle(rows)
+    weights = spark.createDataFrame(rows, "id string, term string, weight double").repartition(7)
+    idf = weights.select("term").distinct().withColumn("idf", F.lit(1.0))
+    langs = weights.select("id").distinct().withColumn("language", F.lit("english"))
+    lists = S.top_k_lists(S.exact_edges(weights, idf, langs), langs, k=5).collect()
+    for row in lists:
+        assert row.similar_ids == [c for c in ids if c != row.courseId][:5][::-1]
+        assert row.scores == [1.0] * 5
+
+
 def _course(cid, text, language, kw=None):
     return (cid, "t", text, kw, language, "unknown", ("S", "u"), f"l/{cid}", "", None, None, None)
 
