@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -24,41 +25,66 @@ from curricula.llm.columns import stored
 from curricula.operators.ranking import rank_within
 
 ID = np.dtype("<u4")
-WORDS_KEPT, WORDS_AT_ONCE = 400_000, 1000
-LETTERS_THEN_MARK = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
+WORDS_KEPT, WORDS_AT_ONCE = 400_000, 500
+# Letters and the marks that end a word are always separate tokens.
+LETTER_THEN_MARKS = r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff])([!-/:-@\[-`{-~]+)(\s|$)"
+# Arrow splits words at these characters; tokenizers don't count them as white space.
+NOT_SPACE = "\x1c\x1d\x1e\x1f"
+BETWEEN = "\x01"
 
 
 class WordTokenizer:
-    """Token ids of whole texts by a tokenizer that drops white space.
+    """Token ids of whole texts by a tokenizer that drops white space and case.
 
     Such a tokenizer treats every stretch between white space by itself, so
-    each distinct word is tokenised once and remembered.  Letters and the marks
-    after them are separate tokens anyway and are remembered separately.
+    each distinct word is tokenised once and remembered.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.between = self._encode(BETWEEN)
         self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        split = {w: m.groups() for w in words if (m := LETTERS_THEN_MARK.fullmatch(w))}
-        new = sorted({part for w in words for part in split.get(w, (w,))} - self.known.keys())
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            batch = new[i:i + WORDS_AT_ONCE]
-            for word, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False),
-                                   strict=True):
-                self.known[word] = np.array(found.ids, dtype=ID).tobytes()
-        for word, parts in split.items():
-            self.known[word] = b"".join(self.known[p] for p in parts)
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        # Special tokens are found before a text is split into words.
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unlike_words = "|".join([f"[{NOT_SPACE}]", *map(re.escape, special)])
+
+    def _encode(self, text: str) -> bytes:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(found.ids, dtype=ID).tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of many words from one call, told apart by a character put between them."""
+        ids = self._encode(f" {BETWEEN} ".join(words))
+        ends = (np.flatnonzero(np.frombuffer(ids, ID) == np.frombuffer(self.between, ID)[0]) * ID.itemsize).tolist()
+        if len(ends) != len(words) - 1 or len(self.between) != ID.itemsize:
+            return [self._encode(word) for word in words]
+        return [ids[a:b] for a, b in zip([0, *[e + ID.itemsize for e in ends]], [*ends, len(ids)], strict=True)]
+
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; null counts as empty."""
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        odd = pc.match_substring_regex(texts, self.unlike_words)
+        plain = pc.ascii_lower(pc.if_else(odd, "", texts))
+        split = pc.utf8_split_whitespace(pc.replace_substring_regex(plain, LETTER_THEN_MARKS, r"\1 \2\3"))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        words = [text.split() for text in texts]
-        self._learn({w for text in words for w in text} - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        new = [word for word in distinct if word not in self.known]
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            batch = new[i:i + WORDS_AT_ONCE]
+            self.known.update(zip(batch, self._encode_words(batch), strict=True))
+        # Copy every word's ids from one pool, where the distinct words' ids lie in a row.
+        found = [self.known[word] for word in distinct]
+        sizes = np.array([len(ids) // ID.itemsize for ids in found], dtype=np.int64)
+        pool, first = np.frombuffer(b"".join(found), ID), np.cumsum(sizes) - sizes
+        word = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        ids = pool[np.repeat(first[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        cuts = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])].tolist()
+        return [self._encode(texts[i].as_py()) if whole else ids[cuts[i]:cuts[i + 1]].tobytes()
+                for i, whole in enumerate(odd.to_pylist())]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -81,7 +107,7 @@ def tokenize(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1)
         for batch in batches:
             for first in range(0, batch.num_rows, 64):
                 part = batch.slice(first, 64)
-                texts = words.ids([t or "" for t in part.column("text").to_pylist()])
+                texts = words.ids(part.column("text"))
                 rows = [(i, n, n * length, ids[at:at + length * ID.itemsize])
                         for i, ids in enumerate(t + stop for t in texts)
                         for n, at in enumerate(range(0, len(ids), length * ID.itemsize))]
