@@ -1,4 +1,4 @@
-"""Tokenisation for similarity features and hashing of tokens to features.
+"""Tokenisation for similarity features.
 
 Similarity tokens follow the feature pipeline of the similarity job: the text
 is lower-cased and split at every run of characters other than ASCII letters,
@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import functools
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: Separator of similarity tokens: anything but ASCII letters, digits and '_'.
 SIMILARITY_SPLIT = r"[^A-Za-z0-9_]+"
@@ -32,49 +30,3 @@ def similarity_tokens(text: Column | str, min_len: int = 2) -> Column:
     stop = list(english_stop_words())
     pieces = F.split(F.lower(t), SIMILARITY_SPLIT)
     return F.filter(pieces, lambda x: (F.length(x) >= min_len) & ~x.isin(stop))
-
-
-def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Standard 32-bit MurmurHash3 (x86 variant) as a signed integer."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed & mask
-    n = len(data)
-    tail_start = n - n % 4
-    for i in range(0, tail_start, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    k = 0
-    for shift, b in enumerate(data[tail_start:]):
-        k |= b << (8 * shift)
-    if n % 4:
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def feature_index(num_features: int = 1 << 18, seed: int = 42):
-    """Pandas UDF mapping a token to its hashed feature, as MLlib's HashingTF
-    does: the non-negative remainder of the token's MurmurHash3 (UTF-8 bytes).
-
-    Apply it to distinct tokens only; callers join the result back, so Python
-    sees each vocabulary entry once per job rather than once per occurrence.
-    """
-
-    @F.pandas_udf(T.IntegerType())
-    def _index(tokens: pd.Series) -> pd.Series:
-        return tokens.map(lambda t: murmur3_x86_32(t.encode("utf-8"), seed) % num_features)
-
-    return _index

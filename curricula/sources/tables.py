@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curricula.schema import CATALOG_COLUMNS
+from curricula.schema import CATALOG
 
 
 def table_path(base: str, name: str) -> str:
@@ -36,12 +36,12 @@ def read_catalog(spark: SparkSession, location: str, fmt: str = "parquet",
     df = df.withColumn("id", F.col(id_col).cast("string"))
     if id_col != "id":
         df = df.drop(id_col)
-    for name in CATALOG_COLUMNS:
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None))
+    for field in CATALOG.fields:
+        if field.name not in df.columns:
+            df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
     return df
 
 
-def read_base_catalog(spark: SparkSession, base: str) -> DataFrame:
+def read_base_catalog(spark: SparkSession, base: str, id_col: str = "id") -> DataFrame:
     """The stored catalog ``course_catalog`` below ``base``."""
-    return read_catalog(spark, table_path(base, "course_catalog"))
+    return read_catalog(spark, table_path(base, "course_catalog"), id_col=id_col)

@@ -8,7 +8,6 @@ import tempfile
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from curricula.functions.tokens import murmur3_x86_32
 from curricula.operators import similarity as S
 from curricula.plans import similarity as P
 from curricula.schema import CATALOG
@@ -44,8 +43,9 @@ def test_weights_are_unit_length(spark, sf001):
 
 def test_hash_matches_mllib(spark):
     tf = HashingTF(numFeatures=1 << 18)
-    for token in ["python", "spark", "a_b", "3d", "caf", "zaiplistio", "x" * 13, "日本"]:
-        assert murmur3_x86_32(token.encode("utf-8")) % (1 << 18) == tf.indexOf(token)
+    tokens = ["python", "spark", "a_b", "3d", "caf", "zaiplistio", "x" * 13, "日本"]
+    found = S.hashed_terms(spark.createDataFrame([(t,) for t in tokens], "term string")).collect()
+    assert {r.term: r.feature for r in found} == {t: tf.indexOf(t) for t in tokens}
 
 
 def test_top_k_order(spark):
@@ -107,11 +107,8 @@ def test_eligibility_and_languages(spark):
 
 
 def test_lsh_lists_obey_laws(spark, sf001):
-    cat = read_base_catalog(spark, sf001)
-    out = tempfile.mkdtemp(prefix="lsh-")
-    lists, _ = P.lsh_lists(P.Features(cat, hashed=True), out)
-    vec = {r.id: r.language for r in spark.read.parquet(f"{out}/vectorised").collect()}
-    rows = lists.collect()
+    vec = {r.id: r.language for r in P.Features(read_base_catalog(spark, sf001)).vectorised().collect()}
+    rows = P.build_course_similarity(spark, sf001).collect()
     assert {r.courseId for r in rows} == set(vec)
     for r in rows:
         assert len(r.similar_ids) == len(set(r.similar_ids)) <= 5
@@ -122,8 +119,8 @@ def test_lsh_lists_obey_laws(spark, sf001):
 
 
 def test_lsh_buckets_repeat_for_a_seed(spark, sf001):
-    a = P.lsh_buckets(spark, sf001, seed=7)
-    b = P.lsh_buckets(spark, sf001, seed=7)
+    a = P.lsh_buckets(spark, sf001, setting=P.Setting(seed=7))
+    b = P.lsh_buckets(spark, sf001, setting=P.Setting(seed=7))
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     tables = {r.table for r in a.select("table").distinct().collect()}
     assert tables == {0, 1}
@@ -170,3 +167,69 @@ def test_snapshot_recall_laws(spark, data_root):
         assert (r.recall is None) == (r.exact_entries == 0)
         if r.recall is not None:
             assert abs(r.recall - r.found / r.exact_entries) < 1e-12
+
+
+def _unit_rows(courses: dict[str, dict[str, float]]):
+    return [(c, t, w / sum(x * x for x in terms.values()) ** 0.5) for c, terms in courses.items()
+            for t, w in terms.items()]
+
+
+def test_full_buckets_lose_no_pair(spark):
+    # 600 made-up courses in one bucket; each resembles only the one 300 ids further on.
+    courses = {f"c{i:03}": {f"own{i % 300}": 1.0, f"only{i}": 0.5} for i in range(600)}
+    weights = spark.createDataFrame(_unit_rows(courses), "id string, term string, weight double")
+    idf = weights.select("term").distinct().withColumn("idf", F.lit(1.0))
+    langs = weights.select("id").distinct().withColumn("language", F.lit("english"))
+    one = langs.select("id", "language", F.lit(0).alias("table"), F.lit(0).cast("long").alias("bucket"))
+    pairs = {(r.src, r.dst) for r in S.exact_edges(weights, idf, langs, buckets=one).collect()}
+    assert pairs == {(f"c{i:03}", f"c{(i + 300) % 600:03}") for i in range(600)}
+    apart = one.withColumn("bucket", F.substring("id", 2, 3).cast("long"))
+    assert S.exact_edges(weights, idf, langs, buckets=apart).isEmpty()
+
+
+def test_settings_comparison(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    wide = P.Setting(bucket_length=1e6, num_hash_tables=8)
+    rows = P.compare_similarity_settings(spark, base, {"wide": wide, "default": P.Setting()}).collect()
+    lists = {r.courseId: r.similar_ids for r in P.build_course_similarity_hashed(spark, base).collect()}
+    for name in ("wide", "default"):
+        mine = [r for r in rows if r.setting == name]
+        assert sum(r.courses for r in mine) == len(lists)
+        assert sum(r.covered for r in mine) == sum(1 for x in lists.values() if x)
+        assert sum(r.exact_entries for r in mine) == sum(map(len, lists.values()))
+        assert all(0 <= r.found <= r.exact_entries for r in mine)
+
+
+def test_refreshed_lists(spark):
+    # Made-up lists: "n" is new, "gone" was removed, "f" is in another language.
+    stored = spark.createDataFrame(
+        [("a", ["b", "b", "gone", "a", "f", None, "c"], [0.5, 0.6, 0.9, 0.9, 0.9, 0.9]), ("b", ["a"], [0.6]),
+         ("f", [], []), ("c", None, None)], "courseId string, similar_ids array<string>, scores array<double>")
+    vectorised = spark.createDataFrame([("a", "en"), ("b", "en"), ("c", "en"), ("f", "fr"), ("n", "en")],
+                                       "id string, language string")
+    edges = spark.createDataFrame([("a", "n", 0.7), ("n", "a", 0.7)], "src string, dst string, score double")
+    new = vectorised.filter("id = 'n'")
+    got = S.refreshed_lists(stored, edges, new, vectorised)
+    want = {"a": (["n", "b"], [0.7, 0.6]), "b": (["a"], [0.6]), "c": ([], []), "f": ([], []), "n": (["a"], [0.7])}
+    assert {r.courseId: (r.similar_ids, r.scores) for r in got.collect()} == want
+
+
+def test_new_courses_get_exact_lists(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    exact = {r.courseId: r.similar_ids for r in P.build_course_similarity_exact(spark, base).collect()}
+    known = {r.courseId for r in spark.read.parquet(f"{base}/neighbor_snapshot.parquet").collect()}
+    got = {r.courseId: r.similar_ids for r in P.refresh_neighbors_for_new_courses(spark, base).collect()}
+    assert set(got) == set(exact) and set(exact) - known
+    assert all(got[c] == exact[c] for c in set(exact) - known)
+
+
+def test_duplicate_groups(spark, tmp_path):
+    # Made-up courses: a1 and a2 share a link, a2 and a3 a text; b1 stands alone.
+    text = "alpha beta gamma delta epsilon zeta theta iota kappa lambda omicron sigma tau upsilon phi"
+    rows = [list(_course(c, t, "English")) for c, t in
+            [("a1", "one two three four five six seven " * 4), ("a2", text), ("a3", text),
+             ("b1", "mercury venus earth mars jupiter saturn uranus neptune pluto ceres eris haumea makemake")]]
+    rows[0][7], rows[1][7] = "https://x.test/c/?ref=1#top", "https://x.test/c"
+    spark.createDataFrame([tuple(r) for r in rows], CATALOG).write.parquet(f"{tmp_path}/course_catalog.parquet")
+    got = {tuple(r) for r in P.duplicate_course_groups(spark, str(tmp_path)).collect()}
+    assert got == {("a1", "a1", 3), ("a2", "a1", 3), ("a3", "a1", 3)}
