@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import unicodedata
 
@@ -157,3 +158,37 @@ def test_text_pages_laws(spark, data_root):
         assert all((reqs[rid], cid) in matches for _, cid in rows)
         start = (t.page - 1) * t.page_size
         assert len(rows) == max(0, min(t.page_size, t.total - start))
+
+
+def test_requests_answered_in_full(spark, tmp_path):
+    from curricula.plans import search as S
+    # Made-up requests: two pages without text, a text, a text nothing answers, a bad page, a far page.
+    asked = [(1, None, "1", "4"), (2, None, "2", "4"), (3, "python", None, None), (4, "nothing", None, None),
+             (5, None, "-1", None), (6, None, "9" * 30, "9" * 30)]
+    spark.createDataFrame([(i, None, q, None, None, None, None, p, n) for i, q, p, n in asked],
+                          SEARCH_REQUESTS).write.parquet(f"{tmp_path}/search_requests.parquet")
+    catalog(spark).write.parquet(f"{tmp_path}/course_catalog.parquet")
+    got = {}
+    for r in S.search_courses(spark, str(tmp_path)).collect():
+        got.setdefault((r.request_id, r.status, r.total), []).append((r.position, r.id, r.title))
+    titles = {cid: title or "unknown" for cid, title, *_ in COURSES}
+    pages = {key: [(n, c) for n, c, _ in sorted(rows, key=lambda row: row[0])] for key, rows in got.items()}
+    assert {c for _, c in pages.pop((3, "ok", 2))} == {"c2", "c3"}
+    assert pages == {(1, "ok", 7): [(1, "c1"), (2, "c2"), (3, "c3"), (4, "c4")],
+                     (2, "ok", 7): [(1, "c5"), (2, "c6"), (3, "c7")], (4, "ok", 0): [(0, None)],
+                     (5, "bad_request", None): [(0, None)], (6, "ok", 7): [(0, None)]}
+    assert all(title == titles.get(c) for rows in got.values() for _, c, title in rows)
+
+
+def test_popularity(spark):
+    # Made-up requests on two days; 'say "café' has an unpaired quote.
+    first, second = dt.datetime(2026, 1, 1, 23, 59), dt.datetime(2026, 1, 2)
+    asked = [(first, "Café", None), (first, "cafe", ""), (second, "CAFÉ", None), (first, '"Data sci" python -snakes', None),
+             (first, None, "English"), (first, "  ", "English"), (first, "python", "French"), (first, 'say "café', None)]
+    reqs = spark.createDataFrame([(i, day, q, lang, None, None, None, None, None)
+                                  for i, (day, q, lang) in enumerate(asked)], SEARCH_REQUESTS)
+    index = Q.text_index(Q.normalised_fields(catalog(spark)))
+    got = Q.popularity(reqs, Q.asked_terms(Q.parse_queries(reqs)), catalog(spark), index)
+    assert {(r.day.day, r.term, r.language, r.requests, r.courses) for r in got.collect()} == {
+        (1, "cafe", "", 3, 1), (2, "cafe", "", 1, 1), (1, "data", "", 1, 2), (1, "sci", "", 1, 0),
+        (1, "python", "", 1, 2), (1, "", "English", 2, 7), (1, "python", "French", 1, 0), (1, "say", "", 1, 0)}
