@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: per-row Python columns and stored intermediates."""
+"""Columns computed by Python, a few rows at a time."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from curricula.session import new_run_dir
-
 ROWS_AT_ONCE = 256
 
 
@@ -47,15 +45,3 @@ def add_columns(df: DataFrame, source: str, compute: Callable[[list], list], fie
                                                  names=names + list(fields))
 
     return kept.mapInArrow(run, schema)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back.
-
-    Cuts the lineage: later jobs read files that survive lost executors, and
-    expensive Python work runs once.
-    """
-    spark = df.sparkSession
-    location = new_run_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
