@@ -19,7 +19,7 @@ from curricula.operators import merge as M
 from curricula.schema import CATALOG_COLUMNS
 from curricula.functions.text import UNICODE_WS
 from curricula.session import new_run_dir
-from curricula.sources.tables import read_base_catalog, read_table
+from curricula.sources.tables import read_base_catalog, read_if_present, read_table
 
 log = logging.getLogger(__name__)
 
@@ -167,9 +167,8 @@ def replay_runs(spark: SparkSession, tables: FeedTables, state_dir: str,
     with its version path and counters).  ``stop_after`` applies at most that
     many further runs, which lets tests interrupt a replay.
     """
-    progress_path = f"{state_dir}/progress"
     winners_path = f"{state_dir}/winners"
-    done = _read_progress(spark, progress_path)
+    done = applied_runs(spark, state_dir)
     if not done:
         tables.valid_winners().write.mode("overwrite").partitionBy("run_id").parquet(winners_path)
         tables.rejects().write.mode("overwrite").partitionBy("run_id").parquet(f"{state_dir}/rejects")
@@ -183,7 +182,7 @@ def apply_pending(spark: SparkSession, tables: FeedTables, winners: DataFrame, s
     """Apply the valid runs of ``tables`` not yet recorded in ``state_dir``,
     in request order, starting from the last recorded catalog version."""
     progress_path = f"{state_dir}/progress"
-    done = _read_progress(spark, progress_path)
+    done = applied_runs(spark, state_dir)
     applied = {r["run_id"] for r in done}
     current = (spark.read.parquet(done[-1]["path"]) if done else tables.catalog)
     seq = len(done)
@@ -221,12 +220,11 @@ def read_progress(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state_dir}/progress")
 
 
-def _read_progress(spark: SparkSession, path: str) -> list:
-    try:
-        df = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-    except Exception:
-        return []
-    return sorted(df.collect(), key=lambda r: r["seq"])
+def applied_runs(spark: SparkSession, state_dir: str) -> list:
+    """The recorded runs in order; none when ``state_dir`` is new."""
+    progress = read_if_present(spark, f"{state_dir}/progress", PROGRESS_SCHEMA)
+    rows = progress.collect() if progress is not None else []
+    return sorted(rows, key=lambda r: r["seq"])
 
 
 def sync_run(spark: SparkSession, tables: FeedTables, run_id: int, out_dir: str) -> DataFrame:

@@ -19,11 +19,11 @@ from curricula.schema import UDEMY_FIELDS
 
 
 def read_headered_csv(spark: SparkSession, path: str, run_id: int,
-                      multi_line: bool = True) -> DataFrame:
+                      multi_line: bool = False) -> DataFrame:
     """Read a headered course feed; a missing file is an error.
 
-    ``multi_line`` allows quoted fields to span lines (one task per file);
-    turn it off for large single-line feeds so Spark can split the files.
+    Large files are split over tasks.  ``multi_line`` allows quoted fields to
+    span lines, at the price of one task per file.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multi_line).option("encoding", "UTF-8")

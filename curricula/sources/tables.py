@@ -6,8 +6,10 @@ that Catalyst prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curricula.schema import CATALOG
 
@@ -21,6 +23,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_if_present(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame | None:
+    """Scan the Parquet files below ``location``, or None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_catalog(spark: SparkSession, location: str, fmt: str = "parquet",
                  id_col: str = "id", **options: str) -> DataFrame:
     """Scan a stored catalog and return it with a string ``id`` column.

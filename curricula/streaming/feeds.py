@@ -1,12 +1,13 @@
-"""Streaming import: feed lines arrive as files and every complete run that
-arrives is merged into the catalog exactly as the batch replay does.
-
-Lines of both feeds are read as two declared-schema file streams and unioned
-into one envelope.  Within a micro-batch the runs present are applied in
-request order; a run already recorded in the progress table is skipped, so
-re-delivered lines of an applied run change nothing.  The catalog is written
-as a new version after every applied run and rejected lines are quarantined
-per batch.
+"""Streaming import: feed lines arrive as files and are merged into the catalog
+exactly as the batch replay does.
+
+Lines of both feeds are read as two declared-schema file streams in one
+envelope.  Every micro-batch only lands its lines in the state folder, because
+the files of one run may spread over several batches.  When all files that
+were waiting have landed, the runs are applied in request order.  A run in the
+progress table is skipped, so lines of an applied run that arrive again change
+nothing.  The catalog is written as a new version after every applied run, and
+rejected lines are quarantined.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curricula.plans.ingest import FeedTables, apply_pending, read_progress
+from curricula.plans.ingest import FeedTables, applied_runs, apply_pending
 from curricula.schema import COURSERA_LINES, UDEMY_FIELDS, UDEMY_ROWS
 from curricula.session import new_run_dir
-from curricula.sources.tables import read_base_catalog, read_table
+from curricula.sources.sinks import stored, write_table
+from curricula.sources.tables import read_base_catalog, read_if_present, read_table
 from curricula.streaming import table_glob
 
 
@@ -47,34 +49,43 @@ def ingest_stream(spark: SparkSession, udemy_source: str, coursera_source: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     c = _envelope(reader.schema(COURSERA_LINES).parquet(coursera_source), "coursera")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rows = batch.filter(F.col("feed") == "udemy").select("line_no", "run_id", "u.*")
-        lines = batch.filter(F.col("feed") == "coursera").select("line_no", "run_id", "line")
-        seen = {r.run_id for r in batch.select("run_id").distinct().collect()}
-        tables = FeedTables(spark, runs=runs.filter(F.col("run_id").isin(list(seen))),
-                            rows=rows, lines=lines, catalog=catalog)
-        rejects_path = f"{state_dir}/rejects/batch={batch_id}"
-        tables.rejects().write.mode("overwrite").parquet(rejects_path)
-        winners_path = f"{state_dir}/winners/batch={batch_id}"
-        tables.valid_winners().write.mode("overwrite").parquet(winners_path)
-        apply_pending(spark, tables, spark.read.parquet(winners_path), state_dir,
-                      rejects=spark.read.parquet(rejects_path))
-        batch.unpersist()
-
-    query = (u.unionByName(c).writeStream.foreachBatch(merge)
+    lines = u.unionByName(c)
+    landed = f"{state_dir}/landed"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{landed}/batch={batch_id}")
+
+    query = (lines.writeStream.foreachBatch(land)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_catalog(spark, state_dir, catalog)
-
-
-def latest_catalog(spark: SparkSession, state_dir: str, catalog: DataFrame) -> DataFrame:
-    try:
-        done = read_progress(spark, state_dir).orderBy(F.desc("seq")).first()
-    except Exception:
-        done = None
-    return spark.read.parquet(done["path"]) if done else catalog
+    arrived = read_if_present(spark, landed, lines.schema)
+    if arrived is not None:
+        merge_landed(spark, arrived, runs, catalog, state_dir)
+    done = applied_runs(spark, state_dir)
+    return spark.read.parquet(done[-1]["path"]) if done else catalog
+
+
+def merge_landed(spark: SparkSession, landed: DataFrame, runs: DataFrame, catalog: DataFrame,
+                 state_dir: str) -> None:
+    """Apply every run among the ``landed`` lines that isn't applied yet."""
+    applied = [r["run_id"] for r in applied_runs(spark, state_dir)]
+    waiting = landed.filter(~F.col("run_id").isin(applied))
+    # A list of feed files, not of their lines.
+    arrived = [r["run_id"] for r in waiting.select("run_id").distinct().collect()]
+    if not arrived:
+        return
+    once = waiting.dropDuplicates(["feed", "line_no"])
+    tables = FeedTables(spark, runs=runs.filter(F.col("run_id").isin(arrived)), catalog=catalog,
+                        rows=once.filter("feed = 'udemy'").select("line_no", "run_id", "u.*"),
+                        lines=once.filter("feed = 'coursera'").select("line_no", "run_id", "line"))
+    apply_pending(spark, tables, stored(tables.valid_winners(), "winners"), state_dir,
+                  rejects=_quarantined(tables.rejects(), f"{state_dir}/rejects/after={len(applied)}"))
+
+
+def _quarantined(rejects: DataFrame, location: str) -> DataFrame:
+    write_table(rejects, location)
+    return rejects.sparkSession.read.parquet(location)
 
 
 def stream_feed_ingest(spark, base):

@@ -47,7 +47,10 @@ def test_feed_stream_restart_and_redelivery(spark, data_root):
     def deliver(runs, tag):
         for i, run in enumerate(runs):
             _stage(tables.rows.filter(F.col("run_id") == run), udemy, f"{tag}{i:02d}-{run}")
-            _stage(tables.lines.filter(F.col("run_id") == run), coursera, f"{tag}{i:02d}-{run}")
+            # The second feed's files come in halves, which land in different batches.
+            for half in (0, 1):
+                part = (F.col("run_id") == run) & (F.col("line_no") % 2 == half)
+                _stage(tables.lines.filter(part), coursera, f"{tag}{i:02d}-{run}-{half}")
 
     def run_stream():
         return FS.ingest_stream(spark, f"{udemy}/*", f"{coursera}/*", tables.runs, tables.catalog,
