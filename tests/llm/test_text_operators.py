@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from curricula.llm import quality, toxicity
 from curricula.llm.bins import plan_sequences
 from curricula.llm.licences import scan_licences
 from curricula.llm.mixing import mix_documents, plan_mix
-from curricula.llm.sequences import pack, tokenize
+from curricula.llm.sequences import WordTokenizer, pack, tokenize
 from curricula.llm.simhash import drop_near_duplicates, fingerprint, group_near_duplicates
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -143,3 +144,13 @@ def test_quality_agrees_with_held_labels(spark, data_root):
     odd = docs(spark, [(1, None, "a"), (2, " ", "a"), (3, "x" * 10_000, "a")])
     assert quality.add_quality(odd, quality.learn(odd)).count() == 3
     assert quality.add_quality(odd.limit(0), quality.learn(odd.limit(0))).count() == 0
+
+
+def test_word_ids_equal_whole_text_ids():
+    # Made-up texts with special tokens, control characters and words glued to marks.
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["", " ", "a\x1cb c", "x\x01y z", "It's DON'T 'S' Café É. é!!! ²a. ΣΑΣ. İx", "foo<|endoftext|> bar", "a_b __ 12.5%",
+             "字 字。 \x85 b", "naïve### $$$"]
+    found = words.ids(pa.array([*texts, None]))
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [
+        words.tokenizer.encode(text, add_special_tokens=False).ids for text in [*texts, ""]]
