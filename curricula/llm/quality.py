@@ -29,6 +29,8 @@ SYMBOLS, UPPER, MARKS = b"#%&$*|<>{}[]=~^\\/@_+", bytes(range(65, 91)), b"!?"
 LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
 PLAIN = re.compile(r"[\"'(]?(?:[^\W_]|['-])+[.,;:!?)]?")
 SHAPES, WORDS_KEPT = 256, 100_000
+#: So many labellers, the first ones, only recognise a defect.
+DEFECTS = 4
 
 
 def _share(text: bytes, chosen: bytes, of: int) -> float:
@@ -51,7 +53,7 @@ _plain = PlainWords()
 def votes(text: bytes | None) -> str:
     """One vote per labeller, in order: symbols, capitals, exclamation, stutter, variety, plain words, length.
 
-    The first four only recognise a defect and otherwise abstain.
+    The first ``DEFECTS`` only recognise a defect and otherwise abstain.
     """
     text = text or b""
     words = text.split()
@@ -94,8 +96,14 @@ def shape_counts(text: bytes | None) -> np.ndarray:
 
 
 def _cast(patterns: list[str]) -> np.ndarray:
-    """[p][j][v]: whether labeller j cast vote v in combination p; who abstains casts neither."""
-    return np.array([[[v == LOW, v == GOOD] for v in p] for p in patterns], dtype=float)
+    """[p][j][v]: whether labeller j found combination p low (v = 0) or not (v = 1).
+
+    Labellers of defects look at every text, so their abstaining means that it
+    has no such defect.  The others abstain where they can't tell, mostly on
+    short texts; that says nothing about quality and counts as neither.
+    """
+    return np.array([[[v == LOW, v == GOOD or (v == ABSTAIN and j < DEFECTS)] for j, v in enumerate(p)]
+                     for p in patterns], dtype=float)
 
 
 @dataclass
@@ -103,7 +111,7 @@ class VoteModel:
     """What expectation-maximisation found: share of good texts and each labeller's habits."""
 
     good: float
-    #: rates[c][j][v]: how often labeller j casts vote v on texts of class c (0 low, 1 good).
+    #: rates[c][j][v]: how often labeller j finds texts of class c (0 low, 1 good) low or not, as in _cast.
     rates: np.ndarray
 
     def posterior(self, patterns: list[str]) -> np.ndarray:

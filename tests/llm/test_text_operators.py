@@ -140,12 +140,22 @@ def test_quality_agrees_with_held_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", F.col("quality").alias("good"))
     found = quality.add_quality(table, quality.learn(table), drop=("text",)).join(labels, "doc_id").toPandas()
     kept = found["quality"] >= 0.5
-    assert kept[found["good"] == 1].mean() > 0.99 and kept[found["good"] == 0].mean() < 0.35
+    assert kept[found["good"] == 1].mean() > 0.99 and kept[found["good"] == 0].mean() < 0.02
     odd = docs(spark, [(1, None, "a"), (2, " ", "a"), (3, "x" * 10_000, "a")])
     assert quality.add_quality(odd, quality.learn(odd)).count() == 3
     assert quality.add_quality(odd.limit(0), quality.learn(odd.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("scale", [1, 100])
+def test_one_defect_outweighs_votes_for_good(scale):
+    # Made-up counts: most texts have no defect, some stutter or shout, and short ones get few votes.
+    counts = {"----111": 7000, "-----1-": 400, "---0011": 300, "-00--01": 250, "0---101": 600, "---0-11": 5}
+    model = quality.fit_votes(list(counts), [n * scale for n in counts.values()])
+    assert (model.posterior(list(counts)) >= 0.5).tolist() == [True, True, False, False, False, False]
+    clean = {"----111": 2900, "----11-": 300, "-----1-": 150}
+    assert (quality.fit_votes(list(clean), [n * scale for n in clean.values()]).posterior(list(clean)) > 0.5).all()
+
+
 def test_word_ids_equal_whole_text_ids():
     # Made-up texts with special tokens, control characters and words glued to marks.
     words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
