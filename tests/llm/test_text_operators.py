@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from curricula.llm import quality, toxicity
 from curricula.llm.bins import plan_sequences
-from curricula.llm.licences import scan_licences
+from curricula.llm.licences import TEMPLATES, scan_licences
 from curricula.llm.mixing import mix_documents, plan_mix
 from curricula.llm.sequences import WordTokenizer, pack, tokenize
 from curricula.llm.simhash import drop_near_duplicates, fingerprint, group_near_duplicates
@@ -108,6 +109,22 @@ def test_licences(spark):
     assert found == {(1, 2, "MIT"), (2, 1, "CC-BY-NC-4.0")}
 
 
+def test_licences_inside_paragraphs_and_over_lines(spark):
+    # Made-up documents around real notices.
+    permission = next(text for name, text in TEMPLATES if name == "MIT" and text.startswith("Permission"))
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(permission.split()), 80))
+    rows = [(1, "Written by Ann Lee. Released under the MIT License.", "a"),
+            (2, "Copyright (c) 2020 X. All rights reserved.", "a"),
+            (3, "sun and sea\n" * 50 + wrapped + "\nsun and sea" * 50, "a"),
+            (4, "All rights reserved. All rights reserved.\nLicensed under CC BY 4.0.", "a"),
+            (5, "It is licensed under the\nMIT License, all rights of others reserved.", "a")]
+    found = scan_licences(docs(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["line"], r["licence"], r["similarity"]) for r in found) == [
+        (1, 1, "MIT", 1), (2, 1, "proprietary", 1), (3, 51, "MIT", 1), (4, 1, "proprietary", 1),
+        (4, 1, "proprietary", 1), (4, 2, "CC-BY-4.0", 1), (5, 1, "MIT", 1)]
+    assert {r["doc_id"]: r["text"] for r in found}[3] == wrapped
+
+
 def test_toxicity_grammar():
     lexicon = toxicity.Lexicon({"zorg": 5.0})
 
