@@ -10,6 +10,8 @@ drop out before any passage is compared.  Everything is Spark SQL.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ TEMPLATES = [
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("proprietary", "All rights reserved."),
 ]
+TEMPLATES += [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+              for file in sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name)]
 #: Other white space becomes a space, marks are left out.
 SPACES, MARKS = "\n\r\t\f\v", ".,;:!?\"'()[]{}<>*#/"
 PASSAGE = "struct<shared: int, similarity: double, licence: string, start: int, end: int>"

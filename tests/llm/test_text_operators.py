@@ -125,6 +125,14 @@ def test_licences_inside_paragraphs_and_over_lines(spark):
     assert {r["doc_id"]: r["text"] for r in found}[3] == wrapped
 
 
+def test_full_licence_texts(spark):
+    texts = [(name, text) for name, text in TEMPLATES if len(text) > 1000]
+    assert {"Apache-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "MIT"} <= {name for name, _ in texts}
+    rows = [(i, f"Sun and sea.\n{text}\nSun and sea.", "a") for i, (_, text) in enumerate(texts)]
+    found = {(r["doc_id"], r["licence"]) for r in scan_licences(docs(spark, rows)).collect() if r["similarity"] == 1}
+    assert found >= {(i, name) for i, (name, _) in enumerate(texts)}
+
+
 def test_toxicity_grammar():
     lexicon = toxicity.Lexicon({"zorg": 5.0})
 
