@@ -134,11 +134,17 @@ def fit_votes(patterns: list[str], counts: list[int], rounds: int = 100) -> Vote
     return model
 
 
+def draw_sample(docs: DataFrame, share: float) -> DataFrame:
+    """text and draw of about ``share`` of the documents, each drawn by itself, also among copies of one text."""
+    return (docs.select("text", F.xxhash64("text", "doc_id").alias("draw"))
+            .where(F.pmod("draw", F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30))))
+
+
 def learn(docs: DataFrame, max_documents: int = 10_000) -> np.ndarray | None:
     """Weights of the linear scorer (constant last); None for an empty table.
 
     The labellers' accuracies come from the votes on all documents.  The linear
-    scorer is fitted on at most ``max_documents`` of them, the same every time.
+    scorer is fitted on about ``max_documents`` of them, the same every time.
     """
     voted = add_columns(docs.select("text"), "text", lambda texts: [[votes(t) for t in texts]],
                         {"votes": (StringType(), pa.string())}, drop=("text",))
@@ -147,11 +153,11 @@ def learn(docs: DataFrame, max_documents: int = 10_000) -> np.ndarray | None:
         return None
     model = fit_votes([r["votes"] for r in found], [r["count"] for r in found])
     total = sum(r["count"] for r in found)
-    kept = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, max_documents / total) * (1 << 30))
-    sample = add_columns(docs.select("text").where(F.coalesce(kept, F.lit(False))).limit(2 * max_documents), "text",
+    sample = add_columns(draw_sample(docs, max_documents / total), "text",
                          lambda texts: [[votes(t) for t in texts], [shape_counts(t).tolist() for t in texts]],
                          {"votes": (StringType(), pa.string()),
-                          "shapes": (ArrayType(FloatType()), pa.list_(pa.float32()))}, drop=("text",)).toPandas()
+                          "shapes": (ArrayType(FloatType()), pa.list_(pa.float32()))}, drop=("text",))
+    sample = sample.orderBy("draw", "votes", "shapes").limit(2 * max_documents).toPandas()
     if sample.empty:
         return None
     return fit_logistic(np.stack(sample["shapes"].to_numpy()).astype(float),

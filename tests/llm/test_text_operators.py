@@ -181,6 +181,13 @@ def test_one_defect_outweighs_votes_for_good(scale):
     assert (quality.fit_votes(list(clean), [n * scale for n in clean.values()]).posterior(list(clean)) > 0.5).all()
 
 
+@pytest.mark.parametrize("copied", ["sun", "moon", "star"])
+def test_quality_sample_draws_copies_one_by_one(spark, copied):
+    rows = [(i, copied if i % 3 == 0 else f"text {i}", "a") for i in range(3000)]
+    drawn = [r["text"] for r in quality.draw_sample(docs(spark, rows), 0.2).collect()]
+    assert 450 < len(drawn) < 750 and 0.2 < drawn.count(copied) / len(drawn) < 0.5
+
+
 def test_word_ids_equal_whole_text_ids():
     # Made-up texts with special tokens, control characters and words glued to marks.
     words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
