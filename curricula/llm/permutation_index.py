@@ -29,15 +29,21 @@ def permutation_search(pivots: np.ndarray, longest: float, near: int, share: flo
     """Finds each query's ``k`` nearest among the ``share`` (at least 25 k) of a block's rows closest in pivot order.
 
     Inner products become distances by one more coordinate that brings every
-    vector to the length ``longest``; queries have zero there.
+    vector to the length ``longest``; queries have zero there.  For ranking
+    pivots, each row leaves out what it has in common for all of them, which
+    would drown the differences when one vector is very long.
     """
     def lifted(v: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(longest ** 2 - (v ** 2).sum(axis=1), 0))
 
+    def shortfall(v: np.ndarray) -> np.ndarray:
+        """``longest - lifted(v)`` without cancellation."""
+        return (v ** 2).sum(axis=1) / (longest + lifted(v))
+
     def find(query_ids, queries, _floors, ids, vectors):
         width = max(pivots.shape[1], vectors.shape[1])
         p, v, q = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (pivots, vectors, queries))
-        _, posted = _nearness(v @ p.T + lifted(v)[:, None] * lifted(p)[None], near)
+        _, posted = _nearness(v @ p.T - lifted(v)[:, None] * shortfall(p)[None], near)
         files = np.ascontiguousarray(posted.T)  # one inverted file per pivot: how near each row has it
         orders, _ = _nearness(q @ p.T, near)
         ahead = np.arange(near, 0, -1, dtype=np.int16)[:orders.shape[1], None]

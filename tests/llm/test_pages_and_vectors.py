@@ -15,7 +15,7 @@ import pytest
 from curricula.llm.exact_search import top_products
 from curricula.llm.main_text import Page, add_main_text, default_model, main_text
 from curricula.llm.page_samples import labelled_pages
-from curricula.llm.permutation_index import nearest_neighbours
+from curricula.llm.permutation_index import nearest_neighbours, permutation_search
 from curricula.llm.warc import read_archives, with_leaders, write_archives, zip_members
 
 
@@ -103,3 +103,16 @@ def test_permutation_index_recall(spark):
         hits += len({r["vec_id"] for r in mine} & set(ids))
     assert hits / (75 * 20) >= 0.9
     assert nearest_neighbours(table.limit(0)).count() == 0
+
+
+def test_one_very_long_vector_leaves_pivot_orders_alone():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    ids = np.arange(2000)
+
+    def found(longest):
+        search = permutation_search(vectors[:64], longest, 32, 0.05, 10)
+        return [x.tolist() for x in search(ids[:50], vectors[:50], None, ids, vectors)][1]
+
+    assert np.mean(np.array(found(1e8)) == np.array(found(1.0))) > 0.99
