@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.llm import quality, toxicity
+from curricula.llm.chats import build_trees, read_trees
 from curricula.llm.exact_search import top_products
+from curricula.llm.fill_middle import cut_middles, restore
 from curricula.llm.licences import scan_licences
 from curricula.llm.main_text import add_main_text
 from curricula.llm.mixing import plan_mix, word_count
 from curricula.llm.permutation_index import nearest_neighbours
 from curricula.llm.sequences import pack, tokenize
 from curricula.llm.simhash import group_near_duplicates
+from curricula.llm.source_divergence import source_divergence
 from curricula.llm.warc import read_archives, with_leaders, write_archives
 from curricula.session import new_run_dir
 from curricula.sources.sinks import stored
@@ -96,3 +99,31 @@ def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """Lines of documents that state a licence, with the licence they resemble most."""
     return scan_licences(read_table(spark, base, "documents"))
+
+
+def chats_read_back(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every conversation and of the texts to learn, read back from prefix trees.
+
+    ``turns`` has conv_id, turn, role and text.  ``tokenizer`` is a file of
+    byte-pair ranks; by default ``byte_bpe_50k.tiktoken`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return (read_trees(build_trees(turns, path), path)
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                    F.char_length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                    F.char_length("formatted").cast("long").alias("formatted_chars")))
+
+
+def diverging_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far each two sources of a language lie apart in their words, and the words each source favours."""
+    return source_divergence(read_table(spark, base, "documents").select("text", "lang", "source"))
+
+
+def documents_with_moved_middles(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    made = cut_middles(read_table(spark, base, "documents").select("doc_id", "text"), "output")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
