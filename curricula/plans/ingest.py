@@ -8,17 +8,20 @@ progress table so a restart resumes after the last applied run.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curricula.operators import feeds as FD
 from curricula.operators import merge as M
-from curricula.schema import CATALOG_COLUMNS
+from curricula.schema import CATALOG_COLUMNS, COURSERA_LINES, UDEMY_ROWS
 from curricula.functions.text import UNICODE_WS
 from curricula.session import new_run_dir
+from curricula.sources.feeds import read_headered_csv, read_positional_text
 from curricula.sources.tables import read_base_catalog, read_if_present, read_table
 
 log = logging.getLogger(__name__)
@@ -167,14 +170,13 @@ def replay_runs(spark: SparkSession, tables: FeedTables, state_dir: str,
     with its version path and counters).  ``stop_after`` applies at most that
     many further runs, which lets tests interrupt a replay.
     """
-    winners_path = f"{state_dir}/winners"
-    done = applied_runs(spark, state_dir)
-    if not done:
-        tables.valid_winners().write.mode("overwrite").partitionBy("run_id").parquet(winners_path)
-        tables.rejects().write.mode("overwrite").partitionBy("run_id").parquet(f"{state_dir}/rejects")
-    winners = spark.read.parquet(winners_path)
-    rejects = spark.read.parquet(f"{state_dir}/rejects")
-    return apply_pending(spark, tables, winners, state_dir, stop_after, rejects)
+    kept = []
+    for name, table in ("winners", tables.valid_winners()), ("rejects", tables.rejects()):
+        if not applied_runs(spark, state_dir):
+            table.write.mode("overwrite").partitionBy("run_id").parquet(f"{state_dir}/{name}")
+        # The schema is given because a table without rows has no files.
+        kept.append(spark.read.schema(table.schema).parquet(f"{state_dir}/{name}"))
+    return apply_pending(spark, tables, kept[0], state_dir, stop_after, kept[1])
 
 
 def apply_pending(spark: SparkSession, tables: FeedTables, winners: DataFrame, state_dir: str,
@@ -268,6 +270,45 @@ def replay_sync_runs(spark, base, state_dir: str | None = None):
                        state_dir or new_run_dir(spark, "replay_sync_runs"))
 
 
+# Importing from files ---------------------------------------------------------------
+
+def import_files(spark: SparkSession, files: DataFrame, catalog: DataFrame,
+                 state_dir: str | None = None) -> DataFrame:
+    """Import feed files into ``catalog`` in request order; the merged catalog.
+
+    ``files`` has one row per file: run_id, source_name, requested_at and path.
+    Files of unknown sources are left out.  All other paths must exist before
+    anything is imported.  ``state_dir`` keeps what ``replay_runs`` keeps there,
+    so a stopped import resumes after the last applied file, and a table
+    ``file_report`` with the lines processed and skipped and the courses
+    inserted and modified by each file.
+    """
+    state_dir = state_dir or new_run_dir(spark, "import_files")
+    paths = {r["run_id"]: r["path"] for r in files.select("run_id", "path").collect()}
+    readers = {"udemy": (read_headered_csv, UDEMY_ROWS), "coursera": (read_positional_text, COURSERA_LINES)}
+    read = {importer: [spark.createDataFrame([], schema)] for importer, (_, schema) in readers.items()}
+    for run_id, importer, _ in ordered_valid_runs(files):
+        read[importer].append(readers[importer][0](spark, paths[run_id], run_id))
+    tables = FeedTables(spark, runs=files, catalog=catalog, rows=reduce(DataFrame.unionByName, read["udemy"]),
+                        lines=reduce(DataFrame.unionByName, read["coursera"]))
+    merged = replay_runs(spark, tables, state_dir)
+    if applied_runs(spark, state_dir):
+        (read_progress(spark, state_dir).join(files.select("run_id", F.col("path").alias("file")), "run_id")
+         .select("file", "run_id", "importer", "processed", "skipped", "upserted", "modified")
+         .write.mode("overwrite").parquet(f"{state_dir}/file_report"))
+    return merged
+
+
+def import_file(spark: SparkSession, source_name: str, path: str, catalog: DataFrame, run_ts: dt.datetime,
+                state_dir: str | None = None) -> DataFrame:
+    """Import one feed file; ``source_name`` is udemy or coursera in any case."""
+    files = spark.createDataFrame([(1, source_name, run_ts, path)],
+                                  "run_id long, source_name string, requested_at timestamp, path string")
+    if not ordered_valid_runs(files):
+        raise ValueError(f"no importer for source {source_name!r}")
+    return import_files(spark, files, catalog, state_dir)
+
+
 #: DuckDB statement giving dispatch_sync_runs over the same tables.
 DISPATCH_SYNC_RUNS_SQL = """
 SELECT run_id, source_name,
