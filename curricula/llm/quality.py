@@ -29,6 +29,11 @@ SYMBOLS, UPPER, MARKS = b"#%&$*|<>{}[]=~^\\/@_+", bytes(range(65, 91)), b"!?"
 LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
 PLAIN = re.compile(r"[\"'(]?(?:[^\W_]|['-])+[.,;:!?)]?")
 SHAPES, WORDS_KEPT = 256, 100_000
+#: Characters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, kana and Han.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+#: How their first bytes look in UTF-8; other texts need no closer look.
+MAYBE_SPACELESS = re.compile(rb"[\xe3-\xe9\xef]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]")
+WIDE_MARKS = str.maketrans("。，、！？；：（）「」『』《》", ".,,!?;:()" + '"' * 6)
 #: So many labellers, the first ones, only recognise a defect.
 DEFECTS = 4
 
@@ -37,13 +42,22 @@ def _share(text: bytes, chosen: bytes, of: int) -> float:
     return (len(text) - len(text.translate(None, chosen))) / max(of, 1)
 
 
+def part_words(text: bytes) -> tuple[bytes, bool]:
+    """The text with each character of a script without spaces as a word of its own, and whether it is mostly such."""
+    if not MAYBE_SPACELESS.search(text):
+        return text, False
+    wide = text.decode("utf-8", "replace").translate(WIDE_MARKS)
+    parted, found = SPACELESS.subn(r" \g<0>", wide)
+    return parted.encode(), 2 * found > len(wide)
+
+
 class PlainWords(dict):
     """Word to whether it is letters or digits with at most one mark after them."""
 
     def __missing__(self, word: bytes) -> bool:
         if len(self) > WORDS_KEPT:
             self.clear()
-        self[word] = PLAIN.fullmatch(word.decode("utf-8", "replace")) is not None
+        self[word] = PLAIN.fullmatch(SPACELESS.sub("a", word.decode("utf-8", "replace"))) is not None
         return self[word]
 
 
@@ -53,9 +67,11 @@ _plain = PlainWords()
 def votes(text: bytes | None) -> str:
     """One vote per labeller, in order: symbols, capitals, exclamation, stutter, variety, plain words, length.
 
-    The first ``DEFECTS`` only recognise a defect and otherwise abstain.
+    The first ``DEFECTS`` only recognise a defect and otherwise abstain.  In
+    scripts without spaces single characters are counted as words; they repeat
+    in any text, so variety says nothing there.
     """
-    text = text or b""
+    text, spaceless = part_words(text or b"")
     words = text.split()
     n = len(words)
     if not n:
@@ -67,7 +83,7 @@ def votes(text: bytes | None) -> str:
         LOW if _share(text, UPPER, letters) > 0.3 else ABSTAIN,
         LOW if _share(text, MARKS, n) > 0.2 else ABSTAIN,
         LOW if sum(map(eq, words, words[1:])) / n > 0.1 else ABSTAIN,
-        ABSTAIN if n < 50 else LOW if variety < 0.5 else GOOD if variety > 1 else ABSTAIN,
+        ABSTAIN if n < 50 or spaceless else LOW if variety < 0.5 else GOOD if variety > 1 else ABSTAIN,
         LOW if plain < 0.7 else GOOD if plain > 0.9 else ABSTAIN,
         LOW if n < 3 else GOOD if n > 100 else ABSTAIN,
     ])
@@ -79,8 +95,8 @@ class Shapes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > WORDS_KEPT:
             self.clear()
-        shape = re.sub(r"[^\W\d_]+", lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a", word)
-        self[word] = crc32(re.sub(r"\d+", "9", shape)[:12].encode()) % (SHAPES - 1)
+        shape = re.sub(r"[^\W\d_]+", lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a", SPACELESS.sub("a", word))
+        self[word] = crc32(re.sub(r"\d+", "9", shape).encode()) % (SHAPES - 1)
         return self[word]
 
 
@@ -89,7 +105,7 @@ _shapes = Shapes()
 
 def shape_counts(text: bytes | None) -> np.ndarray:
     """Share of the words in each bucket; the last bucket counts words that repeat the one before."""
-    words = (text or b"").decode("utf-8", "replace").split()
+    words = part_words(text or b"")[0].decode("utf-8", "replace").split()
     counts = np.bincount(np.fromiter(map(_shapes.__getitem__, words), np.int64, len(words)), minlength=SHAPES)
     counts[-1] = sum(map(eq, words, words[1:]))
     return np.sqrt(counts / (len(words) + 10))

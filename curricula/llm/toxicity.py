@@ -31,18 +31,26 @@ from curricula.llm.columns import add_columns
 from curricula.llm.logistic import fit_logistic, sigmoid
 from curricula.sources.sinks import stored
 
-OTHER, TARGET, NEGATION, REPORT, END, THREAT, INSULT = range(7)
+OTHER, TARGET, NEGATION, REPORT, INTENT, HARMLESS, END, THREAT, HARMED, INSULT = range(10)
 WORDS = {
     TARGET: "you your he she they them him her people du ihr euch sie tu vous ils elles tú usted ustedes ellos",
     NEGATION: "not never no isn aren nicht kein keine nie pas jamais nunca jamás",
     REPORT: "said says told wrote called claimed quoted sagte schrieb nannte dit disait écrit dijo dice escribió",
-    THREAT: "kill murder hurt shoot stab strangle töten umbringen tuer frapper matar golpear",
+    INTENT: "will shall should must ll gonna going werden wirst werdet sollen seront serez deben serán",
+    # What one can shoot, kill or hurt without harming anybody.
+    HARMLESS: "message mail email text note line look question photo picture video film scene time process chances",
+    THREAT: "kill murder hurt shoot stab strangle beat töten umbringen erschießen tuer frapper matar golpear",
+    HARMED: "killed murdered hurt shot stabbed strangled beaten getötet umgebracht erschossen tués tué asesinados",
 }
 #: What each insult counts for when no labels say so.
 INSULTS = "idiot moron stupid scum loser worthless pathetic disgusting"
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 STEM_LENGTHS = range(4, 9)
+#: A beginning stands for an insult only if so many different words of toxic documents share it.
+LEAST_WORDS = 6
 PRIOR_WEIGHT, THREAT_WEIGHT, WORDS_KEPT = 4.0, 6.0, 200_000
+#: What is left of an insult or a threat that is negated or only reported.
+NEGATED_SHARE, REPORTED_SHARE = 0.02, 0.02
 #: Weights grow with the square of the log odds, so that many faint hints don't add up to an insult.
 EVIDENCE_SCALE = 8.0
 
@@ -73,19 +81,29 @@ def compose(machines: list[Transducer]) -> Transducer:
     return Transducer(arcs)
 
 
-AIMED = Transducer({(0, TARGET): (1, 1, 0), (1, INSULT): (1, 1.25, 0)})
-THREATENED = Transducer({(0, THREAT): (1, 1, 0), (1, TARGET): (0, 1, THREAT_WEIGHT)})
-REPORTED = Transducer({(0, REPORT): (1, 1, 0), (1, INSULT): (1, 0.7, 0), (1, TARGET): (1, 0.7, 0)})
-#: A negation reaches over the next three words.
-NEGATED = Transducer({(s, NEGATION): (3, 1, 0) for s in range(4)}
-                     | {(s, k): (s - 1, 0.5 if k in (INSULT, TARGET) else 1, 0)
-                        for s in (1, 2, 3) for k in (OTHER, TARGET, REPORT, THREAT, INSULT)})
+#: An insult counts fully only behind somebody whom it may be aimed at.
+AIMED = Transducer({(0, TARGET): (1, 1, 0), (0, INSULT): (0, 0.4, 0), (1, INSULT): (1, 1.5, 0)})
+#: Somebody is threatened (1, 2) or is to be harmed (3, 4); a harmless object takes a threat back.
+THREATENED = Transducer({(0, THREAT): (1, 1, 0), (1, TARGET): (2, 1, THREAT_WEIGHT), (2, HARMLESS): (0, 1, -THREAT_WEIGHT),
+                         (1, HARMLESS): (0, 1, 0), (0, TARGET): (3, 1, 0), (3, THREAT): (1, 1, 0), (3, INTENT): (4, 1, 0),
+                         (4, THREAT): (1, 1, 0), (4, HARMED): (0, 1, THREAT_WEIGHT)})
+REPORTED = Transducer({(0, REPORT): (1, 1, 0)}
+                      | {(1, k): (1, REPORTED_SHARE, 0) for k in (INSULT, TARGET, HARMED, HARMLESS)})
+#: A negation reaches over the next four words.
+NEGATED = Transducer({(s, NEGATION): (4, 1, 0) for s in range(5)}
+                     | {(s, k): (s - 1, NEGATED_SHARE if k in (INSULT, TARGET, HARMED, HARMLESS) else 1, 0)
+                        for s in (1, 2, 3, 4) for k in range(INSULT + 1) if k not in (NEGATION, END)})
 GRAMMAR = compose([AIMED, THREATENED, REPORTED, NEGATED])
 
 
 def stems(word: str) -> list[str]:
     """The whole word (marked by a full stop) and its beginnings."""
-    return [word + "."] + [word[:n] for n in STEM_LENGTHS if n <= len(word)]
+    return [word + "."] + [word[:n] for n in STEM_LENGTHS if n < len(word)]
+
+
+def base_forms(word: str) -> list[str]:
+    """The word, and the words that it may be the plural or an inflected form of."""
+    return [word] + [word[:-len(end)] for end in ("s", "es", "ed", "ing", "e", "en", "er") if word.endswith(end) and len(word) > len(end) + 3]
 
 
 class Lexicon(dict):
@@ -101,16 +119,18 @@ class Lexicon(dict):
     def __missing__(self, word: str) -> tuple[int, float]:
         if len(self) > WORDS_KEPT:
             self.clear()
-        weight = max(self.learned.get(s, 0.0) for s in stems(word))
-        self[word] = (INSULT, weight) if weight else self.listed.get(word, (OTHER, 0.0))
+        forms = base_forms(word)
+        weight = max(self.learned.get(s, 0.0) for s in [*stems(word), *(form + "." for form in forms[1:])])
+        listed = next((self.listed[form] for form in forms if form in self.listed), (OTHER, 0.0))
+        self[word] = (INSULT, weight) if weight else listed
         return self[word]
 
 
-def clause_scores(tokens: list[tuple[int, float]]) -> list[tuple[float, int]]:
+def clause_scores(tokens: list[tuple[int, float]]) -> list[tuple[float, float]]:
     """Weight and number of matched patterns of every clause with an insult or a threat."""
     found, last = [], -1
     for hit, (kind, _) in enumerate(tokens):
-        if kind < THREAT or hit <= last:
+        if kind not in (THREAT, HARMED, INSULT) or hit <= last:
             continue
         first = hit
         while first and tokens[first - 1][0] != END:
@@ -120,9 +140,9 @@ def clause_scores(tokens: list[tuple[int, float]]) -> list[tuple[float, int]]:
             kind, weight = tokens[last]
             state, factor, more = GRAMMAR.step(state, kind)
             total += factor * (weight + more)
-            matched += weight + more > 0
+            matched += factor * max(-1.0, min(1.0, weight + more))  # faint hints are no match
             last += 1
-        found.append((total, matched))
+        found.append((max(total, 0.0), max(matched, 0.0)))
     return found
 
 
@@ -149,6 +169,7 @@ class ToxicityModel:
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean documents each word and each beginning occurs."""
     counts = Counter(), Counter()
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
@@ -183,18 +204,33 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, max_documents: int
     expected = (toxic + clean) * share
     surprise = (toxic - expected) / F.sqrt(expected * (1 - share))
     odds = F.log((toxic / bad) / ((clean + 0.5) / (good + 1))) * F.least(F.lit(1.0), surprise / 10)
-    lexicon = (known.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
-               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-               .where((toxic >= 3) & (surprise >= 4))
+    counts = stored(known.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
+                    .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stem-counts")
+    # How many different words of toxic documents share each beginning.
+    words = counts.where(F.col("stem").endswith(".") & (toxic * good > clean * bad))
+    starts = F.explode(F.array(*[F.when(F.length("stem") > n + 1, F.substring("stem", 1, n)) for n in STEM_LENGTHS]))
+    shared = words.select(starts.alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("words"))
+    lexicon = (counts.join(shared, "stem", "left")
+               .where((toxic >= 3) & (surprise >= 4) & (F.col("stem").endswith(".") | (F.col("words") >= LEAST_WORDS)))
                .where(odds > 0.6).select("stem", (odds * odds / EVIDENCE_SCALE).alias("weight")))
     model = ToxicityModel({r["stem"]: r["weight"] for r in lexicon.collect()})
     names = [f"x{i}" for i in range(len(model.curve) - 1)]
     table = add_columns(known, "text", partial(_feature_columns, model),
                         {n: (DoubleType(), pa.float64()) for n in names}, drop=("text",)).toPandas()
-    model.curve = tuple(fit_logistic(table[names].to_numpy(), table["toxic"].to_numpy()).tolist())
+    shown = examples(model.stems)
+    known_words = Lexicon(model.stems)
+    x = np.vstack([table[names].to_numpy(), *[features(text.encode(), known_words) for text, _ in shown]])
+    model.curve = tuple(fit_logistic(x, np.append(table["toxic"].to_numpy(), [toxic for _, toxic in shown])).tolist())
     return model
 
 
+def examples(lexicon: dict[str, float], most: int = 12) -> list[tuple[str, int]]:
+    """Clauses that show what the grammar is for: one insult alone isn't toxic, one that is aimed at somebody is."""
+    words = [stem[:-1] for stem, _ in sorted(lexicon.items(), key=lambda x: (-x[1], x[0])) if stem.endswith(".")][:most]
+    return [(clause.format(word), toxic) for word in words
+            for clause, toxic in (("{}", 0), ("it was a {} and nobody minded at all", 0), ("you are {}", 1))]
+
+
 _lexicons: dict[int, Lexicon] = {}
 
 

@@ -146,6 +146,39 @@ def test_toxicity_grammar():
     assert weight("we will kill you") > 0 == weight("kill the lights")
 
 
+def test_toxicity_judges_clauses_not_words(spark, data_root, monkeypatch):
+    table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.learn(table, labels, ~held)
+    harmless = ["The garden path was worth the walk.", "Das ist mein Wort.", "I will shoot you a message tomorrow.",
+                "Take out the trash.", "They lose every game.", "We will never hurt you."]
+    told = ["She is not an idiot.", "He said you are an idiot."]
+    toxic = ["They will be killed.", "You are an idiot.", "You are idiots.", "I will kill you."]
+
+    def judged():
+        return [score >= 0.5 for score in model.scores([t.encode() for t in harmless + told + toxic], toxicity.Lexicon(model.stems))]
+
+    assert judged() == [False] * 8 + [True] * 4
+    found = toxicity.add_toxicity(table, model).join(labels.where("toxic is not null"), "doc_id").where(held).toPandas()
+    assert ((found["toxicity"] >= 0.5) == (found["toxic"] == 1)).mean() > 0.985
+    # Without the grammar, words alone decide.
+    monkeypatch.setattr(toxicity, "GRAMMAR", toxicity.Transducer({}))
+    assert judged()[6:10] == [True, True, False, True]
+
+
+def test_composed_grammar_equals_its_parts():
+    parts = [toxicity.AIMED, toxicity.THREATENED, toxicity.REPORTED, toxicity.NEGATED]
+    rng = np.random.default_rng(8)
+    for clause in rng.integers(0, toxicity.INSULT + 1, (300, 12)).tolist():
+        whole, single = (0,) * len(parts), [0] * len(parts)
+        for kind in clause:
+            whole, factor, more = toxicity.GRAMMAR.step(whole, kind)
+            moves = [part.step(state, kind) for part, state in zip(parts, single, strict=True)]
+            single = [move[0] for move in moves]
+            assert (list(whole), factor, more) == (single, pytest.approx(np.prod([m[1] for m in moves])), sum(m[2] for m in moves))
+
+
 def test_toxicity_learns_invented_insults(spark, sf001):
     # Made-up insults with changing endings, planted in harmless filler.
     def text(i, toxic):
@@ -171,6 +204,18 @@ def test_quality_agrees_with_held_labels(spark, data_root):
     assert quality.add_quality(odd.limit(0), quality.learn(odd.limit(0))).count() == 0
 
 
+def test_quality_of_scripts_without_spaces(spark, data_root):
+    # Made-up prose and made-up broken text.
+    good = ["今天早上下了一场小雨，街道很安静。我们沿着河边慢慢走，看见几只白色的鸟停在桥上。",
+            "昨日は友だちと一緒に山へ登りました。天気がよくて、遠くの海まで見えました。帰りに小さな店でお茶を飲みました。",
+            "เมื่อวานนี้ฉันไปตลาดกับแม่และซื้อผลไม้สดหลายอย่าง หลังจากนั้นเราเดินกลับบ้านและทำอาหารเย็นด้วยกัน",
+            "这本书讲述了一个年轻医生在乡村工作的故事。他每天骑车去看望病人，也学会了种菜和修理屋顶。冬天来的时候，村民们给他送来了热汤。"]
+    bad = ["好" * 300, "今天#%&雨*$|街道<>{}我们[]=~河边^\\/@白色_+的#%&鸟*$|桥<>上{}", "ไ" * 200, "!!!今!!!天!!!早!!!上!!!下!!!"]
+    weights = quality.learn(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))
+    scored = quality.add_quality(docs(spark, [(i, t, "a") for i, t in enumerate(good + bad)]), weights).collect()
+    assert {r["doc_id"] for r in scored if r["quality"] >= 0.5} == set(range(len(good))), scored
+
+
 @pytest.mark.parametrize("scale", [1, 100])
 def test_one_defect_outweighs_votes_for_good(scale):
     # Made-up counts: most texts have no defect, some stutter or shout, and short ones get few votes.
