@@ -52,12 +52,13 @@ class Element:
 class Page(HTMLParser):
     """Block elements in page order, and the text between their boundaries as (element, text)."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element("", -1, [], False, True)])
+    elements: list[Element] = field(default_factory=lambda: [Element("", -1, [], False)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = [("", 0)]
+        self.counts: Counter[str] = Counter()
         self.words: list[str] = []
         self.links = 0
 
@@ -68,11 +69,14 @@ class Page(HTMLParser):
 
     def _close(self, tags: tuple[str, ...] | frozenset, until: frozenset = frozenset()) -> None:
         """Close the innermost open element of ``tags`` and all inside it, unless one of ``until`` is in between."""
+        if not any(self.counts[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
                 if any(tag not in INLINE for tag, _ in self.open[i:]):
                     self._end_block()
                 self.links -= sum(tag == "a" for tag, _ in self.open[i:])
+                self.counts.subtract(tag for tag, _ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in until:
@@ -97,6 +101,7 @@ class Page(HTMLParser):
             self.elements.append(Element(tag, at, names, self.elements[at].unseen or tag in UNSEEN, "main" in found))
             at = len(self.elements) - 1
         self.links += tag == "a"
+        self.counts[tag] += 1
         self.open.append((tag, at))
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,11 +131,17 @@ def clues(element: Element) -> list[str]:
     return [f"<{element.tag}>", *sorted(set(element.names))]
 
 
+def added_links(elements: list[Element]) -> list[float]:
+    """How much more of each element's text lies in links than of its parent's, so that a list of links counts once."""
+    share = [e.linked / max(e.text, 1) for e in elements]
+    return [own - (share[e.parent] if e.parent >= 0 else 0.0) for own, e in zip(share, elements, strict=True)]
+
+
 @dataclass
 class TreeModel:
     """Learned potentials: what an element's look says and how parent and child agree."""
 
-    #: Log odds of main text per tag and name, for an element all in links, and for any element.
+    #: Log odds of main text per tag and name, for text in links, and for any element.
     clues: dict[str, float]
     links: float
     constant: float
@@ -141,8 +152,8 @@ class TreeModel:
         """Probability of main text for every element, by one pass up the tree and one down."""
         (oo, om), (mo, mm) = self.agree
         belief = []
-        for e in page.elements:
-            odds = self.constant + self.links * e.linked / max(e.text, 1) + sum(self.clues.get(c, 0.0) for c in clues(e))
+        for e, links in zip(page.elements, added_links(page.elements), strict=True):
+            odds = self.constant + self.links * links + sum(self.clues.get(c, 0.0) for c in clues(e))
             belief.append(1 / (1 + exp(-max(-12.0, min(12.0, odds)))))
         up = [0.5] * len(belief)
         for i in range(len(belief) - 1, 0, -1):  # children come after their parents
@@ -170,9 +181,9 @@ def fit(pages: list[str], least: int = 3) -> TreeModel:
     seen = Counter(c for e in everything for c in clues(e))
     words = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= least))}
     x = np.zeros((len(everything), len(words) + 1))
+    x[:, -1] = [links for tree in trees for links in added_links(tree)]
     for row, e in zip(x, everything, strict=True):
         row[[words[c] for c in clues(e) if c in words]] = 1
-        row[-1] = e.linked / max(e.text, 1)
     weights = fit_logistic(x, np.array([e.main for e in everything], dtype=float), ridge=1.0).tolist()
     pairs = np.full((2, 2), 0.5)
     for tree in trees:

@@ -34,21 +34,44 @@ def _other(rng: random.Random, tag: str) -> str:
     return _element(tag, rng.choice([_element("ul", links), prose, _words(rng, 2, 20), links + prose]))
 
 
+def _phrase(rng: random.Random, least: int, most: int, linked: float) -> str:
+    """Words of which about the share ``linked`` lies in links."""
+    if rng.random() > linked:
+        return _words(rng, least, most)
+    link = _element(f'a href="/{rng.randint(1, 99)}"', _words(rng, least, most))
+    return rng.choice([link, f"{_words(rng, 1, 5)} {link} {_words(rng, 1, 5)}"])
+
+
+def _part(rng: random.Random) -> str:
+    """Something that belongs to an article: paragraphs, headings, lists and captions, with or without links."""
+    kind = rng.random()
+    if kind < 0.7:
+        return _element("p", _phrase(rng, 1, 90 if rng.random() < 0.8 else 6, 0.3), True)
+    if kind < 0.82:
+        return _element(rng.choice(["h2", "h3", "blockquote", "pre"]), _phrase(rng, 2, 20, 0.4), True)
+    if kind < 0.96:
+        linked = rng.choice([0, 1])
+        items = "".join(_element("li", _phrase(rng, 2, 15, linked), True) for _ in range(rng.randint(1, 6)))
+        return _element(rng.choice(["ul", "ol"]), items, True)
+    caption = _element(rng.choice(["figcaption", 'div class="caption"', 'p class="caption"']), _phrase(rng, 2, 15, 0.2), True)
+    return rng.choice([caption, _element("figure", f"<img>{caption}", True)])
+
+
 def labelled_pages(count: int = 240, seed: int = 7) -> list[str]:
-    """``count`` pages, the same for the same seed."""
+    """``count`` pages, the same for the same seed.
+
+    What holds the article and other things alike isn't main text itself.
+    """
     rng, pages = random.Random(seed), []
     for _ in range(count):
-        blocks = [_element("h1", _words(rng, 3, 9), True)]
-        for _ in range(rng.randint(1, 9)):
-            kind = rng.random()
-            blocks.append(_element("p", _words(rng, 1, 90), True) if kind < 0.75 else
-                          _element(rng.choice(["h2", "blockquote", "pre", "figcaption"]), _words(rng, 2, 20), True)
-                          if kind < 0.85 else _element("ul", _element("li", _words(rng, 2, 15), True) * 3, True)
-                          if kind < 0.92 else _other(rng, rng.choice(INSIDE)))
-        body = _element(rng.choice(ARTICLES), "".join(blocks), True)
+        blocks = [_element("h1", _phrase(rng, 3, 9, 0.2), True)]
+        blocks += [_other(rng, rng.choice(INSIDE)) if rng.random() < 0.08 else _part(rng) for _ in range(rng.randint(1, 9))]
+        body = "".join(blocks)
+        if rng.random() < 0.9:
+            body = _element(rng.choice(ARTICLES), body, True)
         if rng.random() < 0.4:
-            body = _element(rng.choice(["div", 'div class="wrapper"', 'div id="page"', "main"]), body, True)
+            body = _element(rng.choice(["div", 'div class="wrapper"', 'div id="page"']), body)
         top = "".join(_other(rng, t) for t in rng.sample(TOP, rng.randint(1, 4)))
         below = "".join(_other(rng, t) for t in rng.sample(BELOW, rng.randint(1, 4)))
-        pages.append(f"<html main><body main>{top}{body}{below}</body></html>")
+        pages.append(f"<html><body>{top}{body}{below}</body></html>")
     return pages

@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import itertools
 import math
+import time
 import zipfile
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from curricula.llm.exact_search import top_products
-from curricula.llm.main_text import Page, add_main_text, default_model, main_text
+from curricula.llm.main_text import Page, add_main_text, added_links, clues, default_model, main_text
 from curricula.llm.page_samples import labelled_pages
 from curricula.llm.permutation_index import nearest_neighbours, permutation_search
 from curricula.llm.warc import read_archives, with_leaders, write_archives, zip_members
@@ -37,6 +39,44 @@ def test_main_text_rules(spark):
     assert found == {1: "A & B\nOne bold word\nTwo", 2: "", 3: "", 4: ""}
 
 
+def test_linked_parts_of_articles_stay():
+    links = "".join(f'<li><a href="/{n}">Link {n}</a></li>' for n in range(3))
+    html = (f'<nav><ul>{links}</ul></nav><div class="menu">{links}</div><article><h1><a href="/x">Linked heading</a></h1>'
+            '<p>Read more in <a href="/r">the annual report</a> and ask us.<p>Plain text.</p><h2>Sources</h2>'
+            f'<ul>{links}</ul><p><a href="/z">A paragraph in a link</a></p><div class="caption">A caption</div>'
+            f'<div class="related links"><ul>{links}</ul></div></article><aside><ul>{links}</ul></aside><footer>{links}</footer>')
+    listed = ["Link 0", "Link 1", "Link 2"]
+    for page in html, f"<html><body>{html}</body></html>":
+        assert main_text(page, default_model()).split("\n") == [
+            "Linked heading", "Read more in the annual report and ask us.", "Plain text.", "Sources", *listed,
+            "A paragraph in a link", "A caption"]
+
+
+def test_marginals_equal_the_sum_over_all_labellings():
+    model = default_model()
+    page = Page.of('<div><nav>a<a>b</a></nav><article>c<p>d</p><ul><li><a>e</a></li></ul></article></div>')
+    looks = page.elements
+    alone = [1 / (1 + math.exp(-(model.constant + model.links * links
+                                 + sum(model.clues.get(c, 0.0) for c in clues(e)))))
+             for e, links in zip(looks, added_links(looks), strict=True)]
+    total, main = 0.0, np.zeros(len(looks))
+    for labels in itertools.product((0, 1), repeat=len(looks)):
+        weight = math.prod(p if on else 1 - p for p, on in zip(alone, labels, strict=True))
+        weight *= math.prod(model.agree[labels[e.parent]][on] for e, on in list(zip(looks, labels, strict=True))[1:])
+        total, main = total + weight, main + weight * np.array(labels)
+    assert model.marginals(page) == pytest.approx((main / total).tolist(), abs=1e-3)
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        start = time.process_time()
+        main_text("<div>" * n + "</span>" * n + "text", default_model())
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(32_000) < 40 * max(seconds(4000), 0.01)
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(5, "http://a/ b", "<p>é</p>"), (3, None, "<p>é</p>"), (7, "u", None), (None, "u", ""), (8, "u", "x" * 100_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
