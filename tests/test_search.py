@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 import unicodedata
+from collections import defaultdict
 
+import pytest
 import regex
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
@@ -13,8 +15,11 @@ from pyspark.sql import functions as F
 from curricula.operators import search as Q
 from curricula.operators import requests as R
 from curricula.operators.catalog import present_courses
+from curricula.plans import search as S
 from curricula.schema import CATALOG, COURSE_REQUESTS, SEARCH_REQUESTS
 
+from conftest import rows
+
 # Made-up catalog rows with accents, plurals, keywords and missing fields.
 COURSES = [
     ("c1", "Café Basics", "Learn the basics of brewing", ["Food", "Drinks"]),
@@ -192,3 +197,36 @@ def test_popularity(spark):
     assert {(r.day.day, r.term, r.language, r.requests, r.courses) for r in got.collect()} == {
         (1, "cafe", "", 3, 1), (2, "cafe", "", 1, 1), (1, "data", "", 1, 2), (1, "sci", "", 1, 0),
         (1, "python", "", 1, 2), (1, "", "English", 2, 7), (1, "python", "French", 1, 0), (1, "say", "", 1, 0)}
+
+
+def test_bitmap_totals_equal_a_brute_force_count(spark, sf001):
+    requests = spark.read.parquet(f"{sf001}/search_requests.parquet").where("q is null or not contains(q, '\"')")
+    courses = spark.read.parquet(f"{sf001}/course_catalog.parquet")
+    inputs = S.SearchInputs(spark, courses, requests)
+    terms = defaultdict(set)
+    for r in inputs.index.select("id", "term").collect():
+        terms[r["id"]].add(r["term"])
+    asked = {r["q"]: r for r in inputs.queries.collect()}
+    listed = courses.collect()
+    counted = {r["request_id"]: r["total"] for r in inputs.totals().where("status = 'ok'").collect()}
+    known = {}
+    for r in Q.normalise_requests(requests).where("status = 'ok'").collect():
+        shape = (r["q"], r["language"], r["level"], r["source"], r["category"])
+        if shape not in known:
+            q = asked.get(r["q"])
+            known[shape] = sum(
+                (r["q"] is None or (q is not None and bool(terms[c["id"]] & set(q["terms"]))
+                                    and not terms[c["id"]] & set(q["excluded"])))
+                and r["language"] in (None, c["language"]) and r["level"] in (None, c["level"])
+                and r["source"] in (None, c["source"] and c["source"]["name"])
+                and (r["category"] is None or r["category"] in (c["keywords"] or [])) for c in listed)
+        assert counted[r["request_id"]] == known[shape], shape
+    assert len({n for n in known.values()}) > 20
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bitmap_totals_equal_listed_matches(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    inputs = S._inputs(spark, base, "compare-totals")
+    listed = Q.search_totals(inputs.requests, inputs.catalog, inputs.matches())
+    assert rows(inputs.totals()) == rows(listed)

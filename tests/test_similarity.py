@@ -59,6 +59,15 @@ def test_top_k_order(spark):
     assert got["lonely"] == ([], [])
 
 
+def test_scores_that_nearly_agree_are_tied(spark):
+    edges = spark.createDataFrame([("a", "b", 0.5), ("a", "c", 0.5 + 5e-10), ("a", "d", 0.5 + 9e-10), ("a", "e", 0.4),
+                                   ("a", "f", 0.5 + 5e-9)], "src string, dst string, score double")
+    vec = spark.createDataFrame([("a", "English")], "id string, language string")
+    found = S.top_k_lists(edges, vec, k=3).first()
+    assert found["similar_ids"] == ["f", "c", "b"]
+    assert found["scores"] == sorted(found["scores"], reverse=True) and abs(found["scores"][2] - 0.5) < 1e-9
+
+
 def test_equal_texts_tie(spark):
     # A dozen identical courses whose weights reach the sum in any order.
     rng = random.Random(4)
@@ -73,7 +82,7 @@ def test_equal_texts_tie(spark):
     lists = S.top_k_lists(S.exact_edges(weights, idf, langs), langs, k=5).collect()
     for row in lists:
         assert row.similar_ids == [c for c in ids if c != row.courseId][:5][::-1]
-        assert row.scores == [1.0] * 5
+        assert all(abs(score - 1.0) < 1e-9 for score in row.scores)
 
 
 def _course(cid, text, language, kw=None):
