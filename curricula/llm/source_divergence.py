@@ -27,7 +27,7 @@ IN_WORDS = np.where(np.isin(_CHARS, [*range(0x41, 0x5B)]), _CHARS + 32,
 #: Rates are whole numbers of this many parts.
 PARTS = 1_000_000_000
 #: So many rates, of all sources for some terms, are compared at once.
-RATES_AT_ONCE = 200_000
+RATES_AT_ONCE = 50_000
 
 
 def _words(texts: pa.Array) -> pa.Array:
