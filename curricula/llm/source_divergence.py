@@ -26,6 +26,8 @@ IN_WORDS = np.where(np.isin(_CHARS, [*range(0x41, 0x5B)]), _CHARS + 32,
                     np.where(np.isin(_CHARS, [*range(0x61, 0x7B), *range(0x80, 0x100)]), _CHARS, 32)).astype(np.uint8)
 #: Rates are whole numbers of this many parts.
 PARTS = 1_000_000_000
+#: About so many bytes of text are counted at once.
+BYTES_AT_ONCE = 16 << 20
 #: So many rates, of all sources for some terms, are compared at once.
 RATES_AT_ONCE = 50_000
 
@@ -33,7 +35,7 @@ RATES_AT_ONCE = 50_000
 def _words(texts: pa.Array) -> pa.Array:
     """A list of lower-case words for each text; null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
-    texts = pa.concat_arrays([texts]) if texts.offset == 0 else pa.array(texts.to_pylist(), pa.large_string())
+    texts = texts.take(pa.array(range(len(texts))))  # a buffer of its own, as these may be part of a larger one
     _, offsets, data = texts.buffers()
     plain = IN_WORDS[np.frombuffer(data, np.uint8)] if data is not None else np.empty(0, np.uint8)
     return pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(texts), offsets, pa.py_buffer(plain)))
@@ -46,8 +48,15 @@ def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(first, append=len(values))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        rows = max(1, batch.num_rows * BYTES_AT_ONCE // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _smaller(batches):
         groups = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], names=["lang", "source"])
         names: dict[tuple, int] = {}
         of = np.array([names.setdefault((g["lang"], g["source"]), len(names)) for g in groups.to_pylist()], np.int64)
