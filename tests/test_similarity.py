@@ -8,6 +8,7 @@ import tempfile
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from curricula.operators import cosines
 from curricula.operators import similarity as S
 from curricula.plans import similarity as P
 from curricula.schema import CATALOG
@@ -196,6 +197,26 @@ def test_full_buckets_lose_no_pair(spark):
     assert S.exact_edges(weights, idf, langs, buckets=apart).isEmpty()
 
 
+def test_best_edges_of_small_blocks_give_the_lists_of_all_edges(spark, monkeypatch):
+    monkeypatch.setattr(cosines, "BLOCK", 16)
+    # 90 made-up courses with three to six of twelve terms; many cosines are equal.
+    courses = {f"c{i:02}": {f"t{i * (j + 3) % 12}": 1.0 + j % 2 for j in range(3 + i % 4)} for i in range(90)}
+    weights = spark.createDataFrame(_unit_rows(courses), "id string, term string, weight double")
+    idf = weights.select("term").distinct().withColumn("idf", F.lit(1.0))
+    langs = weights.select("id").distinct().withColumn("language", F.when(F.col("id") < "c70", "en").otherwise("fr"))
+    want = {(r.src, r.dst): r.score for r in brute_force_edges(weights, langs, 0.4).collect()}
+    edges = S.exact_edges(weights, idf, langs, min_cos=0.4).collect()
+    assert len(edges) == len(want) and all(abs(want[r.src, r.dst] - r.score) < 1e-9 for r in edges)
+    new = langs.where("id like '%7'").select("id")
+    some = S.exact_edges(weights, idf, langs, min_cos=0.4, of=new).collect()
+    assert sorted((r.src, r.dst) for r in some) == sorted(p for p in want if any(c.endswith("7") for c in p))
+    best = S.exact_edges(weights, idf, langs, min_cos=0.4, k=2)
+    assert best.count() < len(want)
+    every = spark.createDataFrame([(*p, s) for p, s in want.items()], "src string, dst string, score double")
+    lists = [{r.courseId: r.similar_ids for r in S.top_k_lists(e, langs, k=2).collect()} for e in (best, every)]
+    assert lists[0] == lists[1]
+
+
 def test_settings_comparison(spark, data_root):
     base = f"{data_root}/sf0.001"
     wide = P.Setting(bucket_length=1e6, num_hash_tables=8)
