@@ -37,6 +37,18 @@ def test_search_stream_restart(spark, data_root):
     assert out.exceptAll(batch.select(*out.columns)).count() == 0
 
 
+def test_search_stream_lists_courses_for_phrases_only(spark, data_root, monkeypatch):
+    matches = Q.query_matches
+
+    def of_phrases(queries, *rest):
+        assert queries.where(F.size("phrases") == 0).isEmpty()
+        return matches(queries, *rest)
+
+    monkeypatch.setattr(Q, "query_matches", of_phrases)
+    base = f"{data_root}/sf0.001"
+    assert RS.stream_search_totals(spark, base).count() == read_table(spark, base, "search_requests").count()
+
+
 def test_feed_stream_restart_and_redelivery(spark, data_root):
     base = f"{data_root}/sf0.001"
     tables = I.FeedTables(spark, base)
