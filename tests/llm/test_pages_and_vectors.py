@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from curricula.llm.exact_search import top_products
+from curricula.llm.exact_search import Search, top_products
 from curricula.llm.main_text import Page, add_main_text, added_links, clues, default_model, main_text
 from curricula.llm.page_samples import labelled_pages
 from curricula.llm.permutation_index import nearest_neighbours, permutation_search
@@ -132,6 +132,27 @@ def test_exact_products(spark):
     assert top_products(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width", [8, 400])
+def test_many_queries_meet_groups_of_vectors_at_once(width):
+    rng = np.random.default_rng(5)
+    made = np.floor(1024 * rng.normal(size=(3000, width)))
+    made[::7] = made[0] + np.floor(rng.normal(size=(429, width)) * 20)  # near copies give high thresholds
+    made[10:60], made[70] = made[10], 0
+    ids = rng.permutation(3000)
+    order = np.argsort(-np.linalg.norm(made, axis=1))
+    search = Search(ids[:300], made[:300], 5)
+    for start in range(0, 3000, 500):
+        some = order[start:start + 500]
+        search.look(ids[some], made[some])
+    found = search.matches().to_pydict()
+    scores = made @ made.T
+    for n in range(300):
+        want = [i for i in np.lexsort((ids, -scores[n])) if i != n][:5]
+        mine = slice(n * 5, n * 5 + 5)
+        assert set(found["query_id"][mine]) == {ids[n]}
+        assert found["vec_id"][mine] == ids[want].tolist() and found["score"][mine] == scores[n][want].tolist()
+
+
 def test_permutation_index_recall(spark):
     made, table = vectors(spark)
     found = nearest_neighbours(table).collect()
