@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
@@ -217,6 +219,40 @@ def test_best_edges_of_small_blocks_give_the_lists_of_all_edges(spark, monkeypat
     assert lists[0] == lists[1]
 
 
+def test_blocks_give_best_pairs_and_links_over_all_their_pieces(monkeypatch):
+    monkeypatch.setattr(cosines, "PIECE", 7)
+    rng = np.random.default_rng(6)
+    weights = rng.random((60, 9)) * (rng.random((60, 9)) < 0.3) + np.eye(60, 9)
+    weights[20:45] = weights[20]  # many copies of one course
+    weights /= np.linalg.norm(weights, axis=1)[:, None]
+    used = [np.flatnonzero(w) for w in weights]
+    ids = [f"c{i:02}" for i in range(60)]
+    scores = weights @ weights.T
+    for blocks in ([0] * 60, [i % 2 for i in range(60)]):
+        table = pa.table({"language": ["en"] * 60, "one": [0] * 60, "two": [max(blocks)] * 60, "block": blocks, "id": ids,
+                          "terms": pa.array([u.tolist() for u in used], pa.list_(pa.int64())),
+                          "weights": [w[u].tolist() for w, u in zip(weights, used, strict=True)],
+                          "buckets": pa.nulls(60, pa.list_(pa.int64()))})
+        met = [[i != j and (max(blocks) == 0 or blocks[i] != blocks[j]) for j in range(60)] for i in range(60)]
+        best = cosines._compare(0.8, 3, False)(table).to_pydict()
+        for i in range(60):
+            want = sorted((-round(scores[i, j], 9), ids[j]) for j in range(60) if met[i][j] and scores[i, j] >= 0.8)[:3]
+            assert sorted(n for s, n in zip(best["src"], best["dst"], strict=True) if s == ids[i]) == sorted(n for _, n in want)
+
+        def joined(pairs):
+            group = {i: {i} for i in ids}
+            for a, b in pairs:
+                if group[a] is not group[b]:
+                    group[a] |= group[b]
+                    group.update(dict.fromkeys(group[b], group[a]))
+            return {frozenset(g) for g in group.values()}
+
+        links = cosines._compare(0.8, None, True)(table).to_pydict()
+        assert len(links["src"]) < 60
+        assert joined(zip(links["src"], links["dst"], strict=True)) == joined(
+            (ids[i], ids[j]) for i in range(60) for j in range(60) if met[i][j] and scores[i, j] >= 0.8)
+
+
 def test_settings_comparison(spark, data_root):
     base = f"{data_root}/sf0.001"
     wide = P.Setting(bucket_length=1e6, num_hash_tables=8)
