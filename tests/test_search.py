@@ -12,6 +12,7 @@ import regex
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
+from curricula.operators import bitmaps
 from curricula.operators import search as Q
 from curricula.operators import requests as R
 from curricula.operators.catalog import present_courses
@@ -230,3 +231,11 @@ def test_bitmap_totals_equal_listed_matches(spark, data_root, scale):
     inputs = S._inputs(spark, base, "compare-totals")
     listed = Q.search_totals(inputs.requests, inputs.catalog, inputs.matches())
     assert rows(inputs.totals()) == rows(listed)
+
+
+def test_totals_read_the_bitmap_of_all_courses_only_without_conditions(spark):
+    shapes = spark.createDataFrame([("python", None), (None, "English"), (None, None)], "qkey string, language string")
+    for name in ("level", "source", "category"):
+        shapes = shapes.withColumn(name, F.lit(None).cast("string"))
+    found = [[tuple(c) for c in r["c"]] for r in shapes.select(bitmaps.shape_conditions().alias("c")).collect()]
+    assert found == [[("text", "python")], [("language", "English")], [("all", "")]]
