@@ -58,5 +58,19 @@ def test_equals_exact_arithmetic(spark, least, top):
     assert sorted(tuple(r) for r in got.collect()) == slow(rows, least, top)
 
 
+def test_table_of_terms_is_not_broadcast(spark, capsys):
+    rows = [(" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(5000)), "en", source,
+             "", 0) for source in "ab"]
+    source_divergence(spark.createDataFrame(rows, DOCS), 1).explain()
+    lines = capsys.readouterr().out.splitlines()
+    sent = [i for i, line in enumerate(lines) if "BroadcastExchange" in line]
+    assert sent
+    for i in sent:
+        depth = lines[i].index("BroadcastExchange")
+        below = [line for line in lines[i + 1:] if line.strip()]
+        end = next((n for n, line in enumerate(below) if len(line) - len(line.lstrip(" :+-")) <= depth), len(below))
+        assert not any("FileScan" in line and "term#" in line.split("]")[0] for line in below[:end])
+
+
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], DOCS)).count() == 0
