@@ -239,3 +239,32 @@ def test_totals_read_the_bitmap_of_all_courses_only_without_conditions(spark):
         shapes = shapes.withColumn(name, F.lit(None).cast("string"))
     found = [[tuple(c) for c in r["c"]] for r in shapes.select(bitmaps.shape_conditions().alias("c")).collect()]
     assert found == [[("text", "python")], [("language", "English")], [("all", "")]]
+
+
+def test_courses_found_in_blocks_equal_brute_force(spark):
+    stop = set(w.lower() for w in StopWordsRemover.loadDefaultStopWords("english"))
+    reqs = spark.createDataFrame([(i, None, q, None, None, None, None, None, None)
+                                  for i, q in enumerate(QUERIES)], SEARCH_REQUESTS)
+    inputs = S.SearchInputs(spark, catalog(spark), reqs)
+    got = [(r.q, r.id) for r in inputs.matches().collect()]
+    assert len(got) == len(set(got)) and set(got) == brute_force(stop)
+    totals = {r.request_id: r.total for r in inputs.totals().collect()}
+    assert totals == {i: sum(q == found for found, _ in got) for i, q in enumerate(QUERIES)}
+
+
+def test_pages_by_relevance_pair_no_text_with_single_courses(spark, data_root, monkeypatch):
+    inputs = S._inputs(spark, f"{data_root}/sf0.001", "compare-pages")
+    scores = defaultdict(list)
+    for r in Q.query_matches(inputs.queries, Q.bm25_postings(inputs.index), inputs.fields).collect():
+        scores[r["q"]].append((-r["score"], r["id"]))
+    courses = {c["id"]: c for c in inputs.catalog.collect()}
+    expected = set()
+    for r in Q.normalise_requests(inputs.requests).where("status = 'ok' and q is not null").collect():
+        met = [i for _, i in sorted(scores[r["q"]]) if r["language"] in (None, courses[i]["language"])
+               and r["level"] in (None, courses[i]["level"]) and r["source"] in (None, courses[i]["source"]["name"])
+               and (r["category"] is None or r["category"] in (courses[i]["keywords"] or []))]
+        before = (r["page"] - 1) * r["page_size"]
+        expected |= {(r["request_id"], n, i) for n, i in enumerate(met[before:before + r["page_size"]], 1)}
+    monkeypatch.delattr(Q, "query_matches")
+    got = S.text_search_pages(spark, f"{data_root}/sf0.001").collect()
+    assert len(got) == len(expected) > 100 and {tuple(r) for r in got} == expected
