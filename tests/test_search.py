@@ -268,3 +268,13 @@ def test_pages_by_relevance_pair_no_text_with_single_courses(spark, data_root, m
     monkeypatch.delattr(Q, "query_matches")
     got = S.text_search_pages(spark, f"{data_root}/sf0.001").collect()
     assert len(got) == len(expected) > 100 and {tuple(r) for r in got} == expected
+
+
+def test_texts_without_results_pair_no_text_with_single_courses(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    inputs = S._inputs(spark, base, "compare-zero")
+    listed = Q.search_totals(inputs.requests, inputs.catalog, Q.query_matches(inputs.queries, inputs.index, inputs.fields))
+    expected = listed.where("status = 'ok' and total = 0").count()
+    monkeypatch.delattr(Q, "query_matches")
+    found = S.search_zero_results(spark, base).collect()
+    assert sum(r["requests"] for r in found) == expected > 0
