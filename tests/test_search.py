@@ -166,6 +166,23 @@ def test_text_pages_laws(spark, data_root):
         assert len(rows) == max(0, min(t.page_size, t.total - start))
 
 
+def test_pages_bring_their_courses_along(spark):
+    from curricula.plans import search as S
+    # Made-up requests: with and without text and filters, one of them asked twice.
+    asked = [(1, None, None, "2", "2"), (2, "python", None, None, None), (3, "python", None, None, None),
+             (4, "python data", None, None, "1"), (5, None, "English", None, "3"), (6, "python", "English", None, None)]
+    requests = spark.createDataFrame([(i, None, q, lang, None, None, None, page, limit)
+                                      for i, q, lang, page, limit in asked], SEARCH_REQUESTS)
+    stored, courses = catalog(spark), present_courses(catalog(spark))
+    s = S.SearchInputs(spark, stored, requests)
+    totals = s.totals().select("request_id", "total")
+    for plain, full in ((s.text_pages(), s.text_pages(courses)),
+                        (Q.newest_first_pages(requests, stored), Q.newest_first_pages(requests, stored, courses))):
+        joined = plain.join(totals, "request_id").join(courses, "id").select(*full.columns)
+        assert full.columns == ["request_id", "position", "total", *courses.columns]
+        assert full.count() and sorted(map(repr, full.collect())) == sorted(map(repr, joined.collect()))
+
+
 def test_requests_answered_in_full(spark, tmp_path):
     from curricula.plans import search as S
     # Made-up requests: two pages without text, a text, a text nothing answers, a bad page, a far page.
